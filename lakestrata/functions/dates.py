@@ -21,16 +21,23 @@ from lakestrata.functions.text import col_of, strip_spaces, strip_whitespace
 _LOOSE_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
 
 
+def _iso_text_to_date(s: Column) -> Column:
+    """`yyyy-MM-dd` text to DATE through Spark's native date cast (NULL when the day
+    does not exist); cheaper than pattern-based parsing."""
+    return s.try_cast("date")
+
+
 def parse_compact_date(c: str | Column) -> Column:
     """`yyyyMMdd` text (U+0020 spaces trimmed) naming a real day, else NULL."""
     s = strip_spaces(c)
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
+    iso = F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"), F.substring(s, 7, 2))
+    return F.when(s.rlike(r"^[0-9]{8}$"), _iso_text_to_date(iso))
 
 
 def parse_iso_date(c: str | Column) -> Column:
     """`yyyy-MM-dd` text (U+0020 spaces trimmed) naming a real day, else NULL."""
     s = strip_spaces(c)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _iso_text_to_date(s))
 
 
 def parse_loose_date(c: str | Column) -> Column:
@@ -47,7 +54,7 @@ def parse_loose_date(c: str | Column) -> Column:
         F.lpad(F.regexp_extract(s, _LOOSE_ISO, 2), 2, "0"),
         F.lpad(F.regexp_extract(s, _LOOSE_ISO, 3), 2, "0"),
     )
-    return F.when(ok, F.try_to_date(ymd, "yyyy-MM-dd"))
+    return F.when(ok, _iso_text_to_date(ymd))
 
 
 def strict_loose_date(c: str | Column) -> Column:

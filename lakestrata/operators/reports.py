@@ -1,7 +1,10 @@
 """Gold reports over the star schema and the sales lines.
 
-Every report is one or two aggregations with map-side combining; joins to dimensions
-are on unique dimension keys, so they never multiply fact rows.
+Every report is one or two aggregations with map-side combining. Reports join fact lines
+to dimension attributes on the business keys (cst_id, prd_code), on which the dimensions
+are unique, so joins never multiply lines; a line whose key is unknown gets NULL
+attributes, as it would through the unknown member. Lines are pre-aggregated to the
+report's grain (plus the join key) before each join.
 """
 
 from __future__ import annotations
@@ -13,42 +16,59 @@ from lakestrata.functions.dates import parse_compact_date, utc_date
 from lakestrata.functions.text import strip_spaces
 
 
-def _dim_attr(fact: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    return fact.join(dim.select(key, *attrs), key, "left")
+def _known(dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Dimension attributes by business key, real members only (no unknown member)."""
+    return dim.filter(F.col(key).isNotNull()).select(key, *attrs)
 
 
-def sales_by_country_month(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    f = _dim_attr(fact.filter(F.col("order_date").isNotNull()), dim_customers, "customer_key", ["country"])
-    f = f.withColumn("country", F.when(F.col("customer_key") != -1, F.col("country")))
-    return f.groupBy("country", F.trunc("order_date", "month").alias("month")).agg(
-        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("revenue"),
+def sales_by_country_month(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Monthly revenue, orders and lines per customer country.
+
+    `lines` are fact lines (order_number, cst_id, order_date, sales_amount); `customers`
+    has one row per cst_id with its country. Lines are first reduced per (customer,
+    month, order), so a customer with a large share of lines is a few rows per order in
+    the join.
+    """
+    per_order = (
+        lines.filter(F.col("order_date").isNotNull())
+        .groupBy("cst_id", F.trunc("order_date", "month").alias("month"), "order_number")
+        .agg(F.sum("sales_amount").alias("amt"), F.count(F.lit(1)).alias("n"))
+    )
+    joined = per_order.join(_known(customers, "cst_id", ["country"]), "cst_id", "left")
+    return joined.groupBy("country", "month").agg(
+        F.coalesce(F.sum("amt"), F.lit(0)).cast("bigint").alias("revenue"),
         F.count_distinct("order_number").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("n").cast("bigint").alias("lines"),
     )
 
 
-def sales_rollup(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+def sales_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly sales by category and subcategory with subtotals and a grand total.
 
-    One ROLLUP aggregation; `level` counts the grouping columns rolled up, so a NULL
-    category that is real data is told apart from a subtotal's NULL.
+    Lines are reduced per (product, year) before the product join; then one ROLLUP
+    aggregation. `level` counts the grouping columns rolled up, so a NULL category that
+    is real data is told apart from a subtotal's NULL.
     """
-    f = _dim_attr(fact.filter(F.col("order_date").isNotNull()), dim_products, "product_key", ["category", "subcategory"])
-    f = f.withColumn("year", F.year("order_date"))
+    per_product = (
+        lines.filter(F.col("order_date").isNotNull())
+        .groupBy("prd_code", F.year("order_date").alias("year"))
+        .agg(F.sum("sales_amount").alias("amt"), F.sum("quantity").alias("qty"))
+    )
+    f = per_product.join(_known(products, "prd_code", ["category", "subcategory"]), "prd_code", "left")
     out = f.rollup("year", "category", "subcategory").agg(
-        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("sales_amount"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.coalesce(F.sum("amt"), F.lit(0)).cast("bigint").alias("sales_amount"),
+        F.sum("qty").cast("bigint").alias("quantity"),
         F.grouping_id().alias("__gid"),
     )
     level = F.when(F.col("__gid") == 0, 0).when(F.col("__gid") == 1, 1).when(F.col("__gid") == 3, 2).otherwise(3)
     return out.select("category", "subcategory", "year", level.cast("int").alias("level"), "sales_amount", "quantity")
 
 
-def top_products_per_category(fact: DataFrame, dim_products: DataFrame, n: int = 3) -> DataFrame:
-    """The `n` best-selling products by revenue per category (ties by product code)."""
-    known = fact.filter(F.col("product_key") != -1)
-    rev = known.groupBy("product_key").agg(F.sum("sales_amount").alias("revenue"))
-    rev = rev.join(dim_products.select("product_key", "prd_code", "category"), "product_key")
+def top_products_per_category(lines: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
+    """The `n` best-selling products by revenue per category (ties by product code);
+    products unknown to the product dimension are excluded."""
+    rev = lines.groupBy("prd_code").agg(F.sum("sales_amount").alias("revenue"))
+    rev = rev.join(_known(products, "prd_code", ["category"]), "prd_code")
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last(), F.col("prd_code").asc())
     return (
         rev.withColumn("rank", F.row_number().over(w))
@@ -95,20 +115,20 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
     )
 
 
-def drill_across(fact: DataFrame, dim_customers: DataFrame, changes: DataFrame) -> DataFrame:
+def drill_across(lines: DataFrame, customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Sales and customer changes side by side per (country, year).
 
     Each fact is aggregated to the shared grain on its own, then the two small results
     are lined up with a NULL-safe full outer join; a missing side gives 0.
     """
-    cust = dim_customers.filter(F.col("customer_key") != -1).select("customer_key", "cst_id", "country")
+    cust = _known(customers, "cst_id", ["country"])
     per_key = (
-        fact.filter(F.col("order_date").isNotNull())
-        .groupBy("customer_key", F.year("order_date").alias("year"))
+        lines.filter(F.col("order_date").isNotNull())
+        .groupBy("cst_id", F.year("order_date").alias("year"))
         .agg(F.sum("sales_amount").alias("amt"), F.count(F.lit(1)).alias("n"))
     )
     s = (
-        per_key.join(cust.select("customer_key", "country"), "customer_key", "left")
+        per_key.join(cust, "cst_id", "left")
         .groupBy("country", "year")
         .agg(
             F.coalesce(F.sum("amt"), F.lit(0)).cast("bigint").alias("sales_amount"),
@@ -118,7 +138,7 @@ def drill_across(fact: DataFrame, dim_customers: DataFrame, changes: DataFrame)
     ch = changes.dropDuplicates().withColumn("cst_id", strip_spaces("cst_id")).filter(F.col("cst_id").isNotNull())
     per_id = ch.groupBy("cst_id", F.year(utc_date("changed_at")).alias("year")).agg(F.count(F.lit(1)).alias("n"))
     c = (
-        per_id.join(cust.select("cst_id", "country"), "cst_id", "left")
+        per_id.join(cust, "cst_id", "left")
         .groupBy("country", "year")
         .agg(F.sum("n").alias("changes"))
     )

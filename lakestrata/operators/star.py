@@ -41,10 +41,8 @@ def assign_surrogate_keys(df: DataFrame, business_key: Sequence[str], target: st
     return clean.unionByName(fixed)
 
 
-def build_dim_customers(
-    customers: DataFrame, reference: DataFrame, locations: DataFrame
-) -> DataFrame:
-    """One conformed row per silver customer, plus the unknown member.
+def conformed_customers(customers: DataFrame, reference: DataFrame, locations: DataFrame) -> DataFrame:
+    """One conformed row per silver customer (no surrogate key).
 
     `customers` is the silver customer table; `reference` and `locations` the silver
     ERP tables (cst_key, birth_date, gender) and (cst_key, country). ERP attributes are
@@ -66,7 +64,7 @@ def build_dim_customers(
         F.col("cst_create_date").alias("create_date"),
     )
     joined = base.join(ref, "cst_key", "left").join(loc, "cst_key", "left")
-    rows = joined.select(
+    return joined.select(
         "cst_id",
         "cst_key",
         "first_name",
@@ -79,6 +77,12 @@ def build_dim_customers(
         F.col("erp_country").alias("country"),
         "create_date",
     )
+
+
+def build_dim_customers(customers: DataFrame, reference: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension: conformed customers with a surrogate key, plus the
+    unknown member (-1)."""
+    rows = conformed_customers(customers, reference, locations)
     keyed = assign_surrogate_keys(rows, ["cst_id"], "customer_key")
     cols = ["customer_key", "cst_id", "cst_key", "first_name", "last_name", "marital_status",
             "gender", "birth_date", "country", "create_date"]
@@ -92,8 +96,8 @@ def build_dim_customers(
     return keyed.select(*cols).unionByName(unknown)
 
 
-def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with category attributes, plus the unknown member.
+def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with category attributes (no surrogate key).
 
     `products` is the silver product table (is_current flags one version per code);
     `categories` the silver category table, one row per id.
@@ -105,7 +109,7 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("subcat").alias("subcategory"),
         "maintenance",
     )
-    rows = cur.join(cat, "cat_id", "left").select(
+    return cur.join(cat, "cat_id", "left").select(
         "prd_id",
         "prd_code",
         F.col("prd_nm").alias("product_name"),
@@ -117,7 +121,12 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    keyed = assign_surrogate_keys(rows, ["prd_code"], "product_key")
+
+
+def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension: current products with a surrogate key, plus the unknown
+    member (-1)."""
+    keyed = assign_surrogate_keys(current_products(products, categories), ["prd_code"], "product_key")
     cols = ["product_key", "prd_id", "prd_code", "product_name", "cat_id", "category",
             "subcategory", "maintenance", "cost", "product_line", "start_date"]
     unknown = products.sparkSession.createDataFrame(
@@ -130,6 +139,21 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keyed.select(*cols).unionByName(unknown)
 
 
+def sales_lines(sales: DataFrame) -> DataFrame:
+    """Refined sales lines under the fact's column names, without surrogate keys."""
+    return sales.select(
+        F.col("sls_ord_num").alias("order_number"),
+        F.col("sls_cust_id").alias("cst_id"),
+        F.col("sls_prd_key").alias("prd_code"),
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_ship_dt").alias("ship_date"),
+        F.col("sls_due_dt").alias("due_date"),
+        F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_price").alias("price"),
+    )
+
+
 def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Sales lines with resolved surrogate keys; unresolved keys point to -1.
 

@@ -152,13 +152,13 @@ def dim_products_frame(spark: SparkSession, d: str) -> DataFrame:
     return ST.build_dim_products(_silver(spark, d, "prd_info"), _silver(spark, d, "px_cat_g1v2"))
 
 
-def _gold_layers(spark: SparkSession, d: str, run: str) -> Layers:
-    """Silver tables refined from the sources and the gold star schema built from them."""
-    layers = _layers(spark, run)
-    for table in W.SILVER_ORDER:
-        replace_table(_silver(spark, d, table), f"{layers.silver}.{table}", layers)
-    W.build_star_schema(spark, layers)
-    return layers
+def star_frames(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(fact lines, conformed customers, current products) as one lazy plan from the
+    sources, keyed by business keys; reports read them as one job with no intermediate
+    tables written."""
+    customers = ST.conformed_customers(_silver(spark, d, "cust_info"), _silver(spark, d, "cust_az12"), _silver(spark, d, "loc_a101"))
+    products = ST.current_products(_silver(spark, d, "prd_info"), _silver(spark, d, "px_cat_g1v2"))
+    return ST.sales_lines(_silver(spark, d, "sales_details")), customers, products
 
 
 def build_dim_customers(spark: SparkSession, d: str) -> DataFrame:
@@ -177,8 +177,16 @@ def build_date_dimension(spark: SparkSession, d: str) -> DataFrame:
 
 
 def build_fact_sales(spark: SparkSession, d: str) -> DataFrame:
-    layers = _gold_layers(spark, d, "fact-sales")
-    return spark.table(f"{layers.gold}.fact_sales")
+    """Write the customer and product dimensions, then the fact resolved against them."""
+    layers = _layers(spark, "fact-sales")
+    replace_table(dim_customers_frame(spark, d), f"{layers.gold}.dim_customers", layers)
+    replace_table(dim_products_frame(spark, d), f"{layers.gold}.dim_products", layers)
+    fact = ST.build_fact_sales(
+        _silver(spark, d, "sales_details"),
+        spark.table(f"{layers.gold}.dim_customers"),
+        spark.table(f"{layers.gold}.dim_products"),
+    )
+    return _write(fact, f"{layers.gold}.fact_sales", layers)
 
 
 def build_star_schema(spark: SparkSession, d: str) -> DataFrame:
@@ -188,28 +196,23 @@ def build_star_schema(spark: SparkSession, d: str) -> DataFrame:
     return W.build_star_schema(spark, layers)
 
 
-def _star(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    layers = _gold_layers(spark, d, "reports")
-    return tuple(spark.table(f"{layers.gold}.{n}") for n in ("fact_sales", "dim_customers", "dim_products"))
-
-
 def sales_by_country_month(spark: SparkSession, d: str) -> DataFrame:
-    fact, dc, _ = _star(spark, d)
+    fact, dc, _ = star_frames(spark, d)
     return RP.sales_by_country_month(fact, dc)
 
 
 def sales_rollup(spark: SparkSession, d: str) -> DataFrame:
-    fact, _, dp = _star(spark, d)
+    fact, _, dp = star_frames(spark, d)
     return RP.sales_rollup(fact, dp)
 
 
 def top_products_per_category(spark: SparkSession, d: str) -> DataFrame:
-    fact, _, dp = _star(spark, d)
+    fact, _, dp = star_frames(spark, d)
     return RP.top_products_per_category(fact, dp)
 
 
 def drill_across(spark: SparkSession, d: str) -> DataFrame:
-    fact, dc, _ = _star(spark, d)
+    fact, dc, _ = star_frames(spark, d)
     return RP.drill_across(fact, dc, _t(spark, d, "cust_updates"))
 
 
@@ -270,13 +273,8 @@ def quarantine_rows(spark: SparkSession, d: str) -> DataFrame:
     """Split sales into accepted rows (silver) and rejected rows with reasons (quarantine)."""
     layers = _layers(spark, "quarantine")
     marked = Q.quarantine_rows(_t(spark, d, "sales_details"), _t(spark, d, "cust_info"), _t(spark, d, "prd_info"))
-    path, _ = replace_table(marked, f"{layers.silver}.sales_details_checked", layers, partition_by=["status"])
-    checked = spark.table(f"{layers.silver}.sales_details_checked")
-    replace_table(checked.filter(F.col("status") == "accepted").drop("status", "reasons"),
-                  f"{layers.silver}.sales_details_accepted", layers)
-    replace_table(checked.filter(F.col("status") == "rejected"), f"{layers.silver}.sales_details_quarantine", layers)
-    cols = [c for c in marked.columns]
-    return checked.select(*cols)
+    checked = Q.write_quarantine(marked, layers, f"{layers.silver}.sales_details")
+    return checked
 
 
 def check_grain(spark: SparkSession, d: str) -> DataFrame:

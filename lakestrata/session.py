@@ -59,6 +59,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def source_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A source table stored as `<base>/<name>.parquet`."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+# Below this estimated size a table is left on the tasks that read it: one task handles
+# it faster than a shuffle would spread it.
+MIN_SPREAD_BYTES = 1 << 20
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """`df` spread over at least the session's default parallelism.
+
+    A table stored as few large row groups is read by few tasks, and everything before
+    the first shuffle runs on them alone. When the scan has fewer partitions than the
+    cluster has task slots, the rows are redistributed round-robin; a table with enough
+    input splits (any large table) is returned as is, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) >= MIN_SPREAD_BYTES and df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def source_table(spark: SparkSession, base: str, name: str, balance: bool = True) -> DataFrame:
+    """A source table stored as `<base>/<name>.parquet`, balanced over the task slots."""
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return balanced(df) if balance else df
