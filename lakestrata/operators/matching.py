@@ -83,6 +83,7 @@ def customer_match_keys(dim: DataFrame) -> list[Column]:
     return [by_birth, by_place]
 
 
-def resolve_duplicate_customers(dim_customers: DataFrame) -> DataFrame:
-    real = dim_customers.filter(F.col("customer_key") != -1)
+def resolve_duplicate_customers(customers: DataFrame) -> DataFrame:
+    """Clusters of conformed customers (one row per cst_id, without the unknown member)."""
+    real = customers.filter(F.col("cst_id").isNotNull())
     return resolve_duplicates(real, customer_match_keys(real), "cst_id")

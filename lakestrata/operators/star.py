@@ -23,22 +23,17 @@ def assign_surrogate_keys(df: DataFrame, business_key: Sequence[str], target: st
     """Add a non-negative BIGINT key hashed from `business_key`, unique per business key.
 
     The rare business keys whose hashes collide are re-keyed by hashing again with
-    their rank among the colliding keys. Finding collisions is one aggregation over
-    the keys (map-side combined), not a sort of the dimension.
+    their rank among the colliding keys. Both the collision count and the rank are
+    windows over the hash, so the dimension is shuffled once and read once; hash values
+    are spread evenly, so no window partition is large.
     """
     keyed = df.withColumn(target, surrogate_key(*business_key))
-    clashes = (
-        keyed.groupBy(target)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") > 1)
-        .select(target, F.lit(True).alias("__clash"))
+    by_key = Window.partitionBy(target)
+    ranked = Window.partitionBy(target).orderBy(*[F.col(c).asc_nulls_first() for c in business_key])
+    rekey = surrogate_key(*business_key, F.lit("rekey"), F.row_number().over(ranked).cast("string"))
+    return keyed.withColumn(
+        target, F.when(F.count(F.lit(1)).over(by_key) > 1, rekey).otherwise(F.col(target))
     )
-    marked = keyed.join(clashes, target, "left")
-    clean = marked.filter(F.col("__clash").isNull()).drop("__clash")
-    w = Window.partitionBy(target).orderBy(*[F.col(c).asc_nulls_first() for c in business_key])
-    rekey = surrogate_key(*business_key, F.lit("rekey"), F.row_number().over(w).cast("string"))
-    fixed = marked.filter(F.col("__clash").isNotNull()).withColumn(target, rekey).drop("__clash")
-    return clean.unionByName(fixed)
 
 
 def conformed_customers(customers: DataFrame, reference: DataFrame, locations: DataFrame) -> DataFrame:

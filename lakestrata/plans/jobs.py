@@ -242,7 +242,8 @@ def conform_customer_keys(spark: SparkSession, d: str) -> DataFrame:
 
 
 def resolve_duplicate_customers(spark: SparkSession, d: str) -> DataFrame:
-    return M.resolve_duplicate_customers(dim_customers_frame(spark, d))
+    customers = ST.conformed_customers(_silver(spark, d, "cust_info"), _silver(spark, d, "cust_az12"), _silver(spark, d, "loc_a101"))
+    return M.resolve_duplicate_customers(customers)
 
 
 # ---- sketches -------------------------------------------------------------------------

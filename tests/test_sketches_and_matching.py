@@ -89,7 +89,7 @@ def test_resolve_duplicates_transitive_chain(spark):
 
 
 def test_resolve_duplicate_customers_matches_brute_force(spark, sf_mid):
-    dim = jobs.dim_customers_frame(spark, sf_mid).filter("customer_key <> -1")
+    dim = jobs.dim_customers_frame(spark, sf_mid).filter("customer_key <> -1").cache()
     keys = M.customer_match_keys(dim)
     recs = [(r[0], (r[1], r[2])) for r in dim.select("cst_id", keys[0], keys[1]).collect()]
     expected = _brute_clusters(recs)
