@@ -171,12 +171,16 @@ def flag_current(
 
     The default ordering is the customer master's: create date (parsed when text),
     then cst_key, first_name, last_name, marital status, gender and the create date text,
-    greatest first, NULL last.
+    greatest first, NULL last. The newest row per key is found by an aggregate and joined
+    back, so a key with very many rows is never sorted as one group.
     """
+    from lakestrata.operators.sequences import is_greatest_in_key
+
     keys = _as_list(key)
     if order_by is None:
         order_by = customer_version_order(df)
-    return df.withColumn(target, (latest_rank(keys, order_by, True) == 1).cast("int"))
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    return is_greatest_in_key(df, keys, order, target)
 
 
 def customer_version_order(df: DataFrame) -> list[Column]:

@@ -7,13 +7,22 @@ config-driven engine refines every table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.functions.dates import parse_compact_date, parse_iso_date
 from lakestrata.functions.keys import erp_location_key, erp_reference_key, product_category_id, product_code
 from lakestrata.functions.text import MINUS_INTEGER, SIGNED_INTEGER, parse_integer, strip_spaces
-from lakestrata.plans.refine import CLEANSING, ENRICHMENT, STANDARDISATION, RuleRegistry, TableSpec, default_registry
+from lakestrata.operators.sequences import is_greatest_in_key
+from lakestrata.plans.refine import (
+    CLEANSING,
+    ENRICHMENT,
+    STANDARDISATION,
+    RuleRegistry,
+    TableSpec,
+    apply_rules,
+    default_registry,
+)
 from lakestrata.sources.catalog import Layers
 
 # Tie-breaking order for customer versions once the create date is a DATE.
@@ -72,10 +81,7 @@ def refine_products(df: DataFrame) -> DataFrame:
         parse_iso_date("prd_start_dt").alias("prd_start_dt"),
         parse_iso_date("prd_end_dt").alias("prd_end_dt"),
     ).withColumn("prd_line", F.when(F.col("prd_line") != "", F.col("prd_line")))
-    w = Window.partitionBy("prd_code").orderBy(
-        F.col("prd_start_dt").desc_nulls_last(), F.col("prd_id").desc_nulls_last()
-    )
-    return typed.withColumn("is_current", (F.row_number().over(w) == 1).cast("int"))
+    return is_greatest_in_key(typed, ["prd_code"], [F.col("prd_start_dt"), F.col("prd_id")], "is_current")
 
 
 def refine_sales(df: DataFrame) -> DataFrame:
@@ -179,8 +185,6 @@ def silver_config(layers: Layers, tables: list[str] | None = None) -> dict[str,
 
 def refine_customers(df: DataFrame) -> DataFrame:
     """The customer-master refinement applied directly to a DataFrame."""
-    from lakestrata.plans.refine import apply_rules
-
     reg = default_registry()
     for stage, calls in customer_rules():
         df = apply_rules(df, stage, calls, reg)
