@@ -50,13 +50,17 @@ def warehouse_layers(spark: SparkSession, run: str | None = None) -> Layers:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and return it with a short plan.
+    """Write `df` once to a fresh folder under the shared checkpoint directory and return
+    it read back, with a plan that starts at that folder.
 
-    Used by iterative jobs so that each round's plan does not grow with the number of
-    rounds; the data survives the loss of any executor.
+    Used where later steps must all see exactly the same rows (sampled range bounds,
+    numbering) and by iterative jobs, so that each round's plan does not grow with the
+    number of rounds. The data is computed once (an eager RDD checkpoint would compute
+    it twice) and survives the loss of any executor.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "lineage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # Below this estimated size a table is left on the tasks that read it: one task handles

@@ -24,10 +24,26 @@ def test_neighbours_match_lag_and_lead(spark, skewed, direction):
     expected = skewed.select(
         "*", fn("v").over(w).alias(f"{direction}_v"), fn(F.lit(True)).over(w).isNotNull().alias(f"{direction}_exists")
     )
-    got = with_neighbours(skewed, ["k"], ["t"], ["v"], direction, partitions=7)
+    got = with_neighbours(skewed, ["k"], ["t"], ["v"], direction, partitions=7, force_split=True)
+    plain = with_neighbours(skewed, ["k"], ["t"], ["v"], direction)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
+def test_hot_key_detection(spark, skewed):
+    from lakestrata.operators import sequences
+
+    largest, total = sequences.heaviest_key(skewed, ["k"])
+    assert total == 2005 and largest > 1000
+    assert not sequences.has_hot_key(skewed, ["k"])
+    old = sequences.HOT_KEY_MIN_ROWS
+    sequences.HOT_KEY_MIN_ROWS = 100
+    try:
+        assert sequences.has_hot_key(skewed, ["k"])
+    finally:
+        sequences.HOT_KEY_MIN_ROWS = old
+
+
 def test_hot_key_is_split_over_partitions(spark, skewed):
     ranged = skewed.repartitionByRange(7, "k", "t").withColumn("p", F.spark_partition_id())
     assert ranged.filter(F.col("k") == "hot").select("p").distinct().count() > 1
@@ -35,7 +51,7 @@ def test_hot_key_is_split_over_partitions(spark, skewed):
 
 def test_latest_flag_is_one_per_key_with_exact_ties(spark, skewed):
     doubled = skewed.unionAll(skewed)
-    flagged = is_greatest_in_key(doubled, ["k"], [F.col("v"), F.col("t")], "f")
+    flagged = is_greatest_in_key(doubled, ["k"], [F.col("v"), F.col("t")], "f", force_split=True)
     assert flagged.count() == doubled.count()
     assert flagged.groupBy("k").agg(F.sum("f").alias("s")).filter("s != 1").count() == 0
     best = {r.k: (r.v, r.t) for r in flagged.filter("f = 1").collect()}
