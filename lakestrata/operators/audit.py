@@ -163,3 +163,37 @@ def audit_reconcile(spark: SparkSession, audit: DataFrame) -> DataFrame:
         F.col("stored_rows").cast("bigint"),
         F.coalesce(F.col("audited_rows") == F.col("stored_rows"), F.lit(False)).alias("matches"),
     )
+
+
+def load_freshness(history: DataFrame) -> DataFrame:
+    """Per table: the end of its last successful load, the end of its last attempt, the
+    failures recorded after that success (all failures when it never succeeded), and how
+    many hours its data lags behind the newest load end in the whole history.
+
+    Exact repeated records count once. Two small aggregations: per table, then one global
+    maximum joined back (a one-row side).
+    """
+    h = history.dropDuplicates()
+    per = h.groupBy("table_name").agg(
+        F.max(F.when(F.col("load_status") == SUCCESS, F.col("load_end_time"))).alias("last_success_end"),
+        F.max("load_end_time").alias("last_attempt_end"),
+    )
+    fails = (
+        h.filter(F.col("load_status") == FAILED)
+        .join(per.select("table_name", "last_success_end"), "table_name")
+        .filter(F.col("last_success_end").isNull() | (F.col("load_end_time") > F.col("last_success_end")))
+        .groupBy("table_name")
+        .agg(F.count(F.lit(1)).alias("failures_since_success"))
+    )
+    newest = h.agg(F.max("load_end_time").alias("__newest"))
+    return (
+        per.join(fails, "table_name", "left")
+        .crossJoin(newest)
+        .select(
+            "table_name",
+            "last_success_end",
+            "last_attempt_end",
+            F.coalesce("failures_since_success", F.lit(0)).cast("bigint").alias("failures_since_success"),
+            (seconds_between("last_success_end", "__newest") / F.lit(3600.0)).alias("hours_behind"),
+        )
+    )

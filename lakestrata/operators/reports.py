@@ -153,3 +153,21 @@ def drill_across(lines: DataFrame, customers: DataFrame, changes: DataFrame) ->
         F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"),
     )
     return j
+
+
+def ship_lead_time(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Order-to-ship lead time per order month of the refined sales lines: lines with
+    both dates, least, greatest and mean days, lines shipped before the order, and lines
+    shipped more than `late_after_days` days after it."""
+    d = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_ship_dt").isNotNull()).select(
+        F.trunc("sls_order_dt", "month").alias("month"),
+        F.datediff("sls_ship_dt", "sls_order_dt").alias("days"),
+    )
+    return d.groupBy("month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("days").alias("min_days"),
+        F.max("days").alias("max_days"),
+        F.avg("days").alias("avg_days"),
+        F.count_if(F.col("days") < 0).alias("shipped_before_order"),
+        F.count_if(F.col("days") > late_after_days).alias("late_lines"),
+    )

@@ -220,6 +220,10 @@ def customer_order_summary(spark: SparkSession, d: str) -> DataFrame:
     return RP.customer_order_summary(_silver(spark, d, "sales_details"))
 
 
+def sales_ship_lead_time(spark: SparkSession, d: str) -> DataFrame:
+    return RP.ship_lead_time(_silver(spark, d, "sales_details"))
+
+
 def customer_cohorts(spark: SparkSession, d: str) -> DataFrame:
     return RP.customer_cohorts(_t(spark, d, "sales_details"))
 
@@ -380,6 +384,10 @@ def audit_failure(spark: SparkSession, d: str) -> DataFrame:
     return log.records()
 
 
+def load_freshness(spark: SparkSession, d: str) -> DataFrame:
+    return A.load_freshness(_t(spark, d, "audit_history"))
+
+
 def audit_summary(spark: SparkSession, d: str) -> DataFrame:
     return A.audit_summary(_t(spark, d, "audit_history"))
 
