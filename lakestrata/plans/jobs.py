@@ -313,11 +313,7 @@ PROFILED_TABLES = [
 
 
 def profile_columns(spark: SparkSession, d: str) -> DataFrame:
-    out = None
-    for t in PROFILED_TABLES:
-        p = Q.profile_columns(_t(spark, d, t), t)
-        out = p if out is None else out.unionByName(p)
-    return out
+    return Q.profile_tables({t: _t(spark, d, t) for t in PROFILED_TABLES})
 
 
 # ---- change data ----------------------------------------------------------------------
