@@ -16,12 +16,12 @@ from lakestrata.sources.catalog import Layers
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; an error when there is none."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder named by the session (`spark.checkpoint.dir`, else
+    the SparkContext's checkpoint directory); when the session names none, a folder under
+    its warehouse directory, which is shared storage as well."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return d.rstrip("/")
 
 
