@@ -32,13 +32,3 @@ def parse_integer(c: str | Column, dtype: str = "bigint", pattern: str = SIGNED_
     """
     s = strip_spaces(c)
     return F.when(s.rlike(pattern), s.try_cast(dtype))
-
-
-def is_integer_text(c: str | Column, pattern: str = MINUS_INTEGER) -> Column:
-    """True when the trimmed text is an integer; NULL input gives NULL."""
-    return strip_spaces(c).rlike(pattern)
-
-
-def blank_to_null(c: str | Column) -> Column:
-    s = col_of(c)
-    return F.when(s != "", s)

@@ -25,14 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext has a checkpoint directory (for `DataFrame.checkpoint`)."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run's intermediate data."""
     return f"{checkpoint_root(spark)}/lakestrata/{purpose}-{uuid.uuid4().hex}"
