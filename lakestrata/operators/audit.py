@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,8 +170,8 @@ def load_freshness(history: DataFrame) -> DataFrame:
     failures recorded after that success (all failures when it never succeeded), and how
     many hours its data lags behind the newest load end in the whole history.
 
-    Exact repeated records count once. Two small aggregations: per table, then one global
-    maximum joined back (a one-row side).
+    Exact repeated records count once. One aggregation per table; the newest load end
+    is the greatest over that per-table result (one row per table).
     """
     h = history.dropDuplicates()
     per = h.groupBy("table_name").agg(
@@ -185,10 +185,10 @@ def load_freshness(history: DataFrame) -> DataFrame:
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("failures_since_success"))
     )
-    newest = h.agg(F.max("load_end_time").alias("__newest"))
+    newest = F.max("last_attempt_end").over(Window.partitionBy())
     return (
         per.join(fails, "table_name", "left")
-        .crossJoin(newest)
+        .withColumn("__newest", newest)
         .select(
             "table_name",
             "last_success_end",

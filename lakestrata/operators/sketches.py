@@ -53,10 +53,10 @@ def top_customers(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts per customer are a map-side-combined aggregation (one row per customer and
     map task in the shuffle), so the counts are exact at the cost of one shuffle of
-    distinct keys; the total is the sum of the per-customer counts.
+    distinct keys; the total is the sum of the per-customer counts, fetched as one number.
     """
     per = sales.groupBy(strip_spaces("sls_cust_id").alias("cst_id")).agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = per.agg(F.sum("approx_lines").alias("__n"))
-    return per.crossJoin(total).filter(F.col("approx_lines") >= F.col("__n") * F.lit(share)).select(
+    total = per.agg(F.sum("approx_lines")).first()[0] or 0
+    return per.filter(F.col("approx_lines") >= F.lit(total * share)).select(
         "cst_id", F.col("approx_lines").cast("bigint")
     )
