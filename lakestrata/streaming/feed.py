@@ -17,8 +17,9 @@ from lakestrata.operators import changes as C
 from lakestrata.sources.catalog import Layers, replace_table
 
 # How far arrival times may go backwards between micro-batches before a row counts as
-# late for de-duplication state. Copies share their original's arrival time.
-ARRIVAL_SLACK = "1 day"
+# late for de-duplication state (Spark drops rows behind the watermark, so this bounds
+# how out of order delivered files may be). Copies share their original's arrival time.
+ARRIVAL_SLACK = "7 days"
 
 
 def change_stream(
