@@ -5,7 +5,7 @@ WITH h AS (SELECT file_path, arrived_at,
 d AS (SELECT file_path, arrived_at, line_no,
              list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
                lambda f: CASE WHEN f = '' THEN NULL
-                              WHEN regexp_full_match(f, '".*"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS fl
+                              WHEN regexp_full_match(f, '".*"') THEN nullif(replace(f[2:-2], '""', '"'), '') ELSE f END) AS fl
       FROM landing_lines WHERE line_no > 1 AND line <> ''),
 j AS (SELECT d.*, h.hdr FROM d LEFT JOIN h USING (file_path, arrived_at))
 SELECT file_path, arrived_at, line_no,
