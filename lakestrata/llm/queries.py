@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import language, packing, quality, secrets, simhash
+from lakestrata.llm import chunk_encoding, language, main_text, packing, quality, secrets, simhash, unigram, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,28 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicate_groups(_table(spark, folder, "documents"), shingle=4, distance=4).select(
         "doc_id", "fingerprint", "component_id"
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, with weights learned from pages that mark theirs."""
+    pages = _table(spark, folder, "pages")
+    found = main_text.extract_main_text(pages.select("page_id", "url", "html"), main_text.fit_weights(pages))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    vecs = _table(spark, folder, "embeddings")
+    return vectors.top_inner_products(vecs, vecs.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens, and digests of ids and decoded text, of every document."""
+    path = tokenizer_file("word_bpe_49k.json")
+    return chunk_encoding.encode_texts(_table(spark, folder, "documents"), path, keep_ids=False).drop("ids")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of unigram pieces of every document."""
+    docs = _table(spark, folder, "documents")
+    return docs.select("doc_id", unigram.token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"))

@@ -14,9 +14,12 @@ from functools import lru_cache
 
 import tiktoken
 
-STORE_UNITS = 400_000
+STORE_UNITS = 500_000
 ADJACENT_SPACE = re.compile(r"\s\s")
 SINGLE_SPACE = re.compile(r"(?<!\s) (?!\s)")
+#: A word, punctuation behind it that may end a line, and a next word: three parts that
+#: never share a piece.
+SENTENCE_END = re.compile(r"( ?[^\W_]+)([.,]\n?)([^\W_]*)")
 #: How byte-level BPE tokenizers of this family cut a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,7 +38,7 @@ class UnitStore(dict):
         return result
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def symbol_bytes() -> dict[str, int]:
     """Byte-level vocabularies write printable Latin-1 bytes as themselves and all others
     as the characters from U+0100 on, in order."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -51,7 +54,7 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    symbols = _byte_of_symbol()
+    symbols = symbol_bytes()
     vocab = {t: i for t, i in spec["model"]["vocab"].items() if t not in special}
     merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
     if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"] or merged != sorted(merged):
@@ -77,10 +80,13 @@ def byte_level_store(path: str) -> UnitStore:
     special = re.compile("|".join(map(re.escape, encoding.special_tokens_set)) or r"(?!)")
 
     def encode(unit: str) -> bytes:
+        if parts := SENTENCE_END.fullmatch(unit):
+            return b"".join([store[p] for p in parts.groups()])
         ids = encoding.encode(unit, allowed_special="all") if special.search(unit) else encoding.encode_ordinary(unit)
         return array("I", ids).tobytes()
 
-    return UnitStore(encode)
+    store = UnitStore(encode)
+    return store
 
 
 def byte_level_ids(text: str, path: str) -> bytes:
