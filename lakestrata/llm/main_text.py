@@ -46,7 +46,7 @@ CONTENT = {"article", "main"}
 
 @dataclass
 class Block:
-    """Text between two block-level tags."""
+    """Text between two block-level tags, and the elements that began before it."""
 
     text: str
     under: str
@@ -96,7 +96,8 @@ def page_blocks(page: str) -> list[Block]:
                 end = lowered.find(f"</{tag}", at)
                 at = len(page) if end < 0 else end
             continue
-        tags.append(tag)
+        if not found[1]:
+            tags.append(tag)
         if tag in INLINE and not _is_aside(tag, found[3], True):
             if tag == "br":
                 parts.append(" ")
@@ -125,19 +126,19 @@ class Weights:
     """Score of a word by the element it stands under, and cost of a tag by its name.
 
     Names that the labelled pages lack get the defaults. A block that is left out anyway
-    costs as much as one word brings, so that it does not end the region around it.
+    costs half of what one word brings, so that it does not end the region around it.
     """
 
     words: dict[str, float] = field(default_factory=dict)
     tags: dict[str, float] = field(default_factory=dict)
     word: float = 0.5
-    tag: float = 0.1
+    tag: float = 0.05
 
     def score(self, block: Block) -> tuple[float, float]:
         """Cost of the tags before a block, and the sum of its words."""
         tags = -sum(self.tags.get(t, self.tag) for t in block.tags)
         if block.aside:
-            return tags, -self.word
+            return tags, -self.word / 2
         return tags, self.words.get(block.under, self.word) * (block.text.count(" ") + 1)
 
 

@@ -74,9 +74,9 @@ def window_repeats(words: Column, window: int = 3) -> Column:
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a normalised line: lower case, each run of white space as one space, each
-    number as 0."""
-    return F.xxhash64(F.regexp_replace(F.regexp_replace(F.lower(line), f"[{SPACE}]+", " "), r"\d+", "0"))
+    """Hash of a normalised line: lower case, each run of white space as one space. Numbers
+    stay, since lines of data may differ in nothing else."""
+    return F.xxhash64(F.regexp_replace(F.lower(line), f"[{SPACE}]+", " "))
 
 
 def _line_hashes(lines: Column) -> Column:
