@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.functions.text import col_of, strip_spaces, strip_whitespace
 
-_LOOSE_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
+_LOOSE_ISO = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?\z"
 
 
 def _iso_text_to_date(s: Column) -> Column:
@@ -31,13 +31,13 @@ def parse_compact_date(c: str | Column) -> Column:
     """`yyyyMMdd` text (U+0020 spaces trimmed) naming a real day, else NULL."""
     s = strip_spaces(c)
     iso = F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"), F.substring(s, 7, 2))
-    return F.when(s.rlike(r"^[0-9]{8}$"), _iso_text_to_date(iso))
+    return F.when(s.rlike(r"^[0-9]{8}\z"), _iso_text_to_date(iso))
 
 
 def parse_iso_date(c: str | Column) -> Column:
     """`yyyy-MM-dd` text (U+0020 spaces trimmed) naming a real day, else NULL."""
     s = strip_spaces(c)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _iso_text_to_date(s))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), _iso_text_to_date(s))
 
 
 def parse_loose_date(c: str | Column) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written as an optional minus sign and digits.
-MINUS_INTEGER = r"^-?[0-9]+$"
+MINUS_INTEGER = r"^-?[0-9]+\z"
 # An integer written with an optional plus or minus sign and digits.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: str | Column) -> Column:

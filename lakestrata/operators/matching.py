@@ -2,12 +2,9 @@
 
 Records link when they share a match key (for customers: name plus birth date, or name
 plus country plus create date). Clusters are the connected components of these links.
-Rather than emitting every pair of records that share a key (quadratic in the group
-size), each record is connected to its key nodes, and components of that bipartite
-graph are found by iterative minimum-label propagation: every round is two
-aggregations with map-side combining, so a key shared by millions of records costs one
-row per map task. Labels are cut from their lineage each round in the shared checkpoint
-folder, so the plan stays small and a lost executor recomputes one round at most.
+Rather than emitting
+every pair of records that share a key (quadratic in the group size), each record is
+linked to the least record with that key, one map-side-combined minimum per key.
 """
 
 from __future__ import annotations
@@ -18,32 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.functions.text import strip_spaces
+from lakestrata.operators.components import connected_components
 from lakestrata.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of a bipartite graph of records and key nodes.
-
-    `edges` has (rec, node); `labels` has (rec, label) with a sortable label per record.
-    Returns (rec, label) where label is the least record label in the component.
-    Only records with at least one edge change label.
-    """
-    lab = cut_lineage(labels)
-    for _ in range(max_rounds):
-        node_label = edges.join(lab, "rec").groupBy("node").agg(F.min("label").alias("nl"))
-        rec_best = edges.join(node_label, "node").groupBy("rec").agg(F.min("nl").alias("best"))
-        new = (
-            lab.join(rec_best, "rec", "left")
-            .select("rec", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"))
-        )
-        new = cut_lineage(new)
-        changed = new.join(lab.withColumnRenamed("label", "old"), "rec").filter(F.col("label") != F.col("old")).count()
-        lab = new
-        if changed == 0:
-            return lab
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def numeric_order(c: Column) -> Column:
     """Sort key comparing numeric text as numbers (non-numbers after, by text)."""
     num = c.try_cast("decimal(38,0)")
@@ -53,28 +28,22 @@ def numeric_order(c: Column) -> Column:
 def resolve_duplicates(records: DataFrame, match_keys: Sequence[Column], id_col: str = "cst_id") -> DataFrame:
     """Clusters of two or more records linked by any of `match_keys` (NULL keys link
     nothing). Returns (id, cluster_id, cluster_size), cluster_id the least id as a number."""
-    recs = records.select(F.col(id_col).alias("rec"), *[k.alias(f"__k{i}") for i, k in enumerate(match_keys)])
-    edges = None
-    for i in range(len(match_keys)):
-        e = recs.filter(F.col(f"__k{i}").isNotNull()).select(
-            "rec", F.concat(F.lit(f"{i}:"), F.col(f"__k{i}")).alias("node")
-        )
-        edges = e if edges is None else edges.unionByName(e)
-    edges = cut_lineage(edges.distinct())
-    labels = edges.select("rec").distinct().select("rec", numeric_order(F.col("rec")).alias("label"))
-    comp = connected_components(edges, labels)
-    sized = comp.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    keys = F.array(*[F.struct(F.lit(i).alias("i"), k.cast("string").alias("k")) for i, k in enumerate(match_keys)])
+    keyed = records.select(numeric_order(F.col(id_col)).alias("a"), F.explode(keys).alias("key")).filter("key.k IS NOT NULL")
+    least = keyed.groupBy("key").agg(F.min("a").alias("b"))
+    comp = cut_lineage(connected_components(keyed.join(least, "key").select("a", "b")))
+    sized = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
-        comp.join(sized, "label")
+        comp.join(sized, "component")
         .filter(F.col("cluster_size") > 1)
-        .select(F.col("rec").alias(id_col), F.col("label.txt").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
+        .select(F.col("node.txt").alias(id_col), F.col("component.txt").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
     )
 
 
 def customer_match_keys(dim: DataFrame) -> list[Column]:
     """Name with birth date, and name with country and create date, as JSON text."""
     name = F.concat_ws(" ", F.lower(strip_spaces("first_name")), F.lower(strip_spaces("last_name")))
-    named = name != ""
+    named = F.trim(name) != ""
     by_birth = F.when(named & F.col("birth_date").isNotNull(), F.to_json(F.struct(name.alias("n"), F.col("birth_date").alias("b"))))
     by_place = F.when(
         named & F.col("country").isNotNull() & F.col("create_date").isNotNull(),

@@ -24,25 +24,6 @@ from lakestrata.operators.rules import keep_latest
 from lakestrata.session import cut_lineage
 
 
-# A key is hot when its rows exceed both this many rows and twice an average shuffle
-# partition: below that, one task per key is no straggler and a plain window is cheaper.
-HOT_KEY_MIN_ROWS = 100_000
-
-
-def heaviest_key(df: DataFrame, key: Sequence[str]) -> tuple[int, int]:
-    """(rows of the largest key, all rows): one map-side-combined count per key."""
-    per_key = df.groupBy(*[F.col(k) for k in key]).agg(F.count(F.lit(1)).alias("__n"))
-    row = per_key.agg(F.max("__n").alias("m"), F.sum("__n").alias("t")).first()
-    return int(row["m"] or 0), int(row["t"] or 0)
-
-
-def has_hot_key(df: DataFrame, key: Sequence[str]) -> bool:
-    """Whether one key holds more rows than a task should process alone."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest, total = heaviest_key(df, key)
-    return largest > HOT_KEY_MIN_ROWS and largest > 2 * total / max(parts, 1)
-
-
 def with_neighbours(
     df: DataFrame,
     key: Sequence[str],
@@ -51,32 +32,15 @@ def with_neighbours(
     direction: str = "prev",
     prefix: str | None = None,
     partitions: int | None = None,
-    force_split: bool = False,
-    hot: bool | None = None,
 ) -> DataFrame:
     """Add `<prefix><column>` holding each column's value on the previous (`prev`) or
     next (`next`) row of the same key in `order` (ascending, NULL first), plus
     `<prefix>exists` telling whether there is such a row.
-
-    Without a hot key (see `has_hot_key`; pass `hot` when already known) this is a plain
-    window over the key; with one, or with `force_split`, the range-partitioned runs
-    described above are used.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
     prefix = prefix or f"{direction}_"
-    if hot is None and not force_split:
-        hot = has_hot_key(df, key)
-    if not force_split and not hot:
-        w = Window.partitionBy(*[F.col(k) for k in key]).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        fn = F.lag if direction == "prev" else F.lead
-        return df.select(
-            "*",
-            *[fn(F.col(c)).over(w).alias(f"{prefix}{c}") for c in columns],
-            fn(F.lit(True)).over(w).isNotNull().alias(f"{prefix}exists"),
-        )
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = list(key)
     sort_cols = keys + list(order)
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in sort_cols]).sortWithinPartitions(
@@ -97,51 +61,37 @@ def with_neighbours(
         (F.lead(F.lit(1)).over(run).isNull()).alias("__last"),
         (F.lag(F.lit(1)).over(run).isNull()).alias("__first"),
     )
-    # The row at the open end of each run takes its neighbour from the nearest run of
-    # the same key on the other side: one edge row per run on each side.
-    need_col, give_col = ("__first", "__last") if direction == "prev" else ("__last", "__first")
-    needs = inner.filter(F.col(need_col)).select(*[F.col(k).alias(f"__n_{k}") for k in keys], F.col("__pid").alias("__npid"))
-    gives = inner.filter(F.col(give_col)).select(
-        *[F.col(k).alias(f"__g_{k}") for k in keys], F.col("__pid").alias("__gpid"),
-        *[F.col(c).alias(f"__v_{c}") for c in carried],
-    )
-    same_key = [F.col(f"__n_{k}").eqNullSafe(F.col(f"__g_{k}")) for k in keys]
-    side = F.col("__gpid") < F.col("__npid") if direction == "prev" else F.col("__gpid") > F.col("__npid")
-    nearest = F.col("__gpid") if direction == "prev" else -F.col("__gpid")
-    cond = side
-    for c in same_key:
-        cond = cond & c
-    matched = needs.join(gives, cond, "inner").withColumn("__near", nearest)
-    best = keep_latest(matched, [f"__n_{k}" for k in keys] + ["__npid"], ["__near"]).select(
-        *[f"__n_{k}" for k in keys], "__npid", *[f"__v_{c}" for c in carried]
+    # The row at the open end of each run takes its neighbour from the adjacent run of the
+    # same key. A key has at most one run per partition, so a window over runs stays small.
+    open_end, near_end = ("__first", "__last") if direction == "prev" else ("__last", "__first")
+    runs = Window.partitionBy(*keys).orderBy("__pid")
+    given = inner.filter(near_end).select(
+        *[F.col(k).alias(f"__k_{k}") for k in keys],
+        F.col("__pid").alias("__p"),
+        offset(F.struct(F.lit(True).alias("exists"), *carried)).over(runs).alias("__near"),
     )
-    edge = inner.filter(F.col(need_col))
-    rest = inner.filter(~F.col(need_col))
-    on = [edge[k].eqNullSafe(F.col(f"__n_{k}")) for k in keys] + [edge["__pid"] == F.col("__npid")]
-    patched = edge.join(best, on, "left").select(
-        *[edge[c] for c in df.columns],
-        *[F.col(f"__v_{c}").alias(f"{prefix}{c}") for c in carried],
-        F.col("__npid").isNotNull().alias(f"{prefix}exists"),
+    on = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys] + [F.col("__pid") == F.col("__p")]
+    joined = inner.filter(open_end).join(given, on, "left")
+    patched = joined.select(
+        *df.columns,
+        *[F.col(f"__near.{c}").alias(f"{prefix}{c}") for c in carried],
+        F.col("__near").isNotNull().alias(f"{prefix}exists"),
     )
-    out_cols = list(df.columns) + [f"{prefix}{c}" for c in carried] + [f"{prefix}exists"]
-    return rest.select(*out_cols).unionByName(patched.select(*out_cols))
+    return inner.filter(~F.col(open_end)).select(*patched.columns).unionByName(patched)
 
 
 def is_greatest_in_key(
-    df: DataFrame, key: Sequence[str], order: Sequence[Column], target: str, force_split: bool = False
+    df: DataFrame, key: Sequence[str], order: Sequence[Column], target: str
 ) -> DataFrame:
     """Flag (1/0) the one row per key that comes first in `order` (greatest first, NULL
     last), without sorting whole keys.
 
-    Without a hot key this is a ranking window. With one, the greatest ordering struct
-    per key is a map-side-combined aggregate, joined back on the key (a hot key's rows are split by adaptive skew-join handling). Rows equal to
+    The greatest ordering struct per key is a map-side-combined aggregate, joined back on
+    the key (a hot key's rows are split by adaptive skew-join handling). Rows equal to
     their key's best are exact ties on the ordering; only those few are ranked, so
     exactly one row per key is flagged.
     """
     keys = list(key)
-    if not force_split and not has_hot_key(df, keys):
-        w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*[o.desc_nulls_last() for o in order])
-        return df.select("*", (F.row_number().over(w) == 1).cast("int").alias(target))
     tagged = df.withColumn("__ord", F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]))
     best = tagged.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(F.max("__ord").alias("__best"))
     joined = tagged.join(best, [tagged[k].eqNullSafe(F.col(f"__k_{k}")) for k in keys], "left")

@@ -395,7 +395,7 @@ def table_append(spark: SparkSession, d: str) -> DataFrame:
     an empty table with its schema; returns the table read back."""
     layers = _layers(spark, "append")
     hist = _t(spark, d, "audit_history")
-    name = f"{layers.monitoring}.appended_history"
+    name = f"{layers.monitoring}.appended_history_{uuid.uuid4().hex[:12]}"
     create_table(spark, name, hist.schema, layers)
     ok = F.coalesce(F.col("load_status") == A.SUCCESS, F.lit(False))
     append_table(hist.filter(ok), name)

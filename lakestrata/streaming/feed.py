@@ -1,8 +1,8 @@
 """Streaming the customer change feed.
 
 The feed arrives as files in arrival order. Redelivered changes are exact copies with
-the same change_id and the same arrival time, so de-duplication state can be bounded
-by a watermark on the arrival time. The merge is order-independent and idempotent
+the same change_id and the same arrival time, so a micro-batch only has to be compared
+with what was written for its own arrival dates. The merge is order-independent and idempotent
 (see `lakestrata.operators.changes`), so applying micro-batches of any size, late
 changes and replays included, converges to the same table as one batch merge.
 """
@@ -13,14 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lakestrata.functions.dates import utc_date
 from lakestrata.operators import changes as C
 from lakestrata.sources.catalog import Layers, replace_table
 
-# How far arrival times may go backwards between micro-batches before a row counts as
-# late for de-duplication state (Spark drops rows behind the watermark, so this bounds
-# how out of order delivered files may be). Copies share their original's arrival time.
-ARRIVAL_SLACK = "7 days"
-
 
 def change_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -40,17 +36,26 @@ def dedupe_change_feed(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Emit each change once to an append-only folder (file sink, exactly-once).
+    """Write each change once to an append-only folder, partitioned by `arrival_date`.
 
-    De-duplication keys on (change_id, arrived_at) under a watermark on arrived_at, so
-    state for a change is dropped once arrivals have moved past it.
+    A micro-batch drops the changes that the folder already holds for the same arrival
+    dates, its own from an interrupted attempt included, so neither files out of order nor
+    a replay lose or repeat a change. No streaming state is kept.
     """
-    s = change_stream(spark, path, schema, max_files_per_trigger)
-    d = s.withWatermark("arrived_at", ARRIVAL_SLACK).dropDuplicates(["change_id", "arrived_at"])
-    w = d.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    dated = T.StructType([*schema.fields, T.StructField("arrival_date", T.DateType())])
+    spark.createDataFrame([], dated).write.mode("append").partitionBy("arrival_date").parquet(out_path)
+
+    def append_new(batch: DataFrame, epoch: int) -> None:
+        fresh = batch.dropDuplicates(["change_id"]).withColumn("arrival_date", utc_date("arrived_at"))
+        held = batch.sparkSession.read.schema(dated).parquet(out_path).select("arrival_date", "change_id")
+        same = [fresh[c].eqNullSafe(held[c]) for c in ("arrival_date", "change_id")]
+        fresh.join(held, same, "left_anti").write.mode("append").partitionBy("arrival_date").parquet(out_path)
+
+    w = change_stream(spark, path, schema, max_files_per_trigger).writeStream.foreachBatch(append_new)
+    w = w.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
-    q = w.outputMode("append").start()
+    q = w.start()
     if available_now:
         q.awaitTermination()
     return q
