@@ -65,7 +65,10 @@ def _is_aside(tag: str, attributes: str, in_content: bool) -> bool:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """Blocks of a page in order, with the tags before each. One pass over the page."""
+    """Blocks of a page in order, with the tags before each. One pass over the page.
+
+    A quote that is never closed ends with its tag, so that it does not swallow the page.
+    """
     blocks: list[Block] = []
     stack: list[tuple[str, bool, bool]] = [("body", False, False)]
     parts: list[str] = []

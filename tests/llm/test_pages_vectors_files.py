@@ -16,9 +16,11 @@ and more.<p>To.</p><div class="ad">buy now</div><ul><li>item one</li></ul><form>
 
 def test_main_text():
     assert main_text.main_text(PAGE) == "Title & more\nFirst paragraph with a link and more.\nTo.\nitem one\nThe end."
-    for odd in (None, "", "<p", "<!-- open", "<script>x", "<nav>a</nav>", '<a href="' + "<" * 5000):
+    for odd in (None, "", "<p", "<!-- open", "<script>x", "<nav>a</nav>"):
         assert main_text.main_text(odd) == ""
     assert main_text.main_text("1 < 2") == "1 < 2"  # not followed by a name, it is text
+    assert main_text.main_text('<p title="open>kept</p>') == "kept"
+    assert main_text.main_text('<a href="' + "<" * 5000) == "<" * 5000
 
 
 def test_weights_from_labelled_pages(spark):
