@@ -170,7 +170,8 @@ def silver_config(layers: Layers, tables: list[str] | None = None) -> dict[str,
             stages = [(CLEANSING, [SOURCE_RULES[name]])]
             pk = ()
         else:
-            raise ValueError(f"Table not found in config: {name}")
+            known = ["cust_info", *sorted(SOURCE_RULES)]
+            raise ValueError(f"there are no silver rules for {name!r}; tables with rules: {known}")
         out[name] = TableSpec.of(
             name,
             {
