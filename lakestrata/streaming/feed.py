@@ -2,7 +2,7 @@
 
 The feed arrives as files in arrival order. Redelivered changes are exact copies with
 the same change_id and the same arrival time, so a micro-batch only has to be compared
-with what was written for its own arrival dates. The merge is order-independent and idempotent
+with what was written for its own arrival months. The merge is order-independent and idempotent
 (see `lakestrata.operators.changes`), so applying micro-batches of any size, late
 changes and replays included, converges to the same table as one batch merge.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakestrata.functions.dates import utc_date
+from lakestrata.functions.dates import month_start, utc_date
 from lakestrata.operators import changes as C
 from lakestrata.sources.catalog import Layers, replace_table
 
@@ -36,20 +36,20 @@ def dedupe_change_feed(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Write each change once to an append-only folder, partitioned by `arrival_date`.
+    """Write each change once to an append-only folder, partitioned by `arrival_month`.
 
     A micro-batch drops the changes that the folder already holds for the same arrival
-    dates, its own from an interrupted attempt included, so neither files out of order nor
+    months, its own from an interrupted attempt included, so neither files out of order nor
     a replay lose or repeat a change. No streaming state is kept.
     """
-    dated = T.StructType([*schema.fields, T.StructField("arrival_date", T.DateType())])
-    spark.createDataFrame([], dated).write.mode("append").partitionBy("arrival_date").parquet(out_path)
+    dated = T.StructType([*schema.fields, T.StructField("arrival_month", T.DateType())])
+    spark.createDataFrame([], dated).write.mode("append").partitionBy("arrival_month").parquet(out_path)
 
     def append_new(batch: DataFrame, epoch: int) -> None:
-        fresh = batch.dropDuplicates(["change_id"]).withColumn("arrival_date", utc_date("arrived_at"))
-        held = batch.sparkSession.read.schema(dated).parquet(out_path).select("arrival_date", "change_id")
-        same = [fresh[c].eqNullSafe(held[c]) for c in ("arrival_date", "change_id")]
-        fresh.join(held, same, "left_anti").write.mode("append").partitionBy("arrival_date").parquet(out_path)
+        fresh = batch.dropDuplicates(["change_id"]).withColumn("arrival_month", month_start(utc_date("arrived_at")))
+        held = batch.sparkSession.read.schema(dated).parquet(out_path).select("arrival_month", "change_id")
+        same = [fresh[c].eqNullSafe(held[c]) for c in ("arrival_month", "change_id")]
+        fresh.join(held, same, "left_anti").write.mode("append").partitionBy("arrival_month").parquet(out_path)
 
     w = change_stream(spark, path, schema, max_files_per_trigger).writeStream.foreachBatch(append_new)
     w = w.option("checkpointLocation", checkpoint)
