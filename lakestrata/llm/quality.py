@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from lakestrata.session import cut_lineage
 
 SPACE = r"\x20\x09-\x0D"
-SPACE_CHARS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -25,10 +24,6 @@ def _with(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _count_without(text: Column, chars: str) -> Column:
-    return F.char_length(F.translate(text, chars, ""))
-
-
 def window_repeats(words: Column, window: int = 3) -> Column:
     """Struct of `words`, the number of words that lie in a window of `window` words found
     twice or more in the array (first occurrences included), and `sketch`, the least hash
@@ -106,8 +101,8 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.xxhash64("text").alias("content"),
         F.col("repeats.sketch").alias("sketch"),
         F.size("words").cast("long").alias("n_words"),
-        _count_without(F.col("text"), SPACE_CHARS).cast("long").alias("word_chars"),
-        (F.char_length("text") - _count_without(F.col("text"), SYMBOLS)).cast("long").alias("n_symbols"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.col("repeats.words").cast("long").alias("n_repeat_words"),
         _line_hashes(F.col("lines")).alias("lines"),
