@@ -29,6 +29,7 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 AUDIT_COLUMNS = [f.name for f in AUDIT_SCHEMA.fields]
+RULE_COUNTS = "batch_id string, table_name string, step int, stage string, rule string, rows_after bigint"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
@@ -97,6 +98,15 @@ class AuditLog:
     def records(self) -> DataFrame:
         return self.spark.table(self.table_name)
 
+    def append_rule_counts(self, batch_id: str, table_name: str, counts: Sequence[tuple[int, str, str, int]]) -> None:
+        """Store the rows left after each rule (step, stage, rule, rows) of one refinement."""
+        rows = self.spark.createDataFrame([(batch_id, table_name, *c) for c in counts], RULE_COUNTS)
+        create_table(self.spark, self.layers.rule_counts_name, rows.schema, self.layers)
+        append_table(rows, self.layers.rule_counts_name)
+
+    def rule_counts(self) -> DataFrame:
+        return self.spark.table(self.layers.rule_counts_name)
+
 
 def audit_summary(history: DataFrame) -> DataFrame:
     """Per table: loads, failures, records with lost fields, rows loaded, total load

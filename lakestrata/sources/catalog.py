@@ -33,11 +33,16 @@ class Layers:
     silver: str = "silver_db"
     gold: str = "gold_db"
     audit_table: str = "load_audit"
+    rule_counts_table: str = "rule_row_counts"
 
     @property
     def audit_name(self) -> str:
         return f"{self.monitoring}.{self.audit_table}"
 
+    @property
+    def rule_counts_name(self) -> str:
+        return f"{self.monitoring}.{self.rule_counts_table}"
+
     def databases(self) -> list[tuple[str, str]]:
         return [
             (self.monitoring, "Load audit and pipeline monitoring"),

@@ -10,6 +10,7 @@ changes and replays included, converges to the same table as one batch merge.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,34 +62,63 @@ def dedupe_change_feed(
     return q
 
 
+def _with_epoch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+
+
 def stream_merge_changes(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    state_table: str,
-    layers: Layers,
+    changes_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Upsert each micro-batch of changes into the merge state table.
+    """Append the deciding change per key of each micro-batch to a folder, by `epoch`.
 
-    `state_table` must exist (see `changes.initial_state`); it keeps deleted keys as
-    tombstones so that an older change arriving later cannot bring a key back. Each
-    micro-batch replaces the state with merge(state, batch), which a replay leaves
-    unchanged. `changes.merged_table` gives the visible table.
+    A micro-batch writes no more rows than it has keys, however large the table is.
+    `merged_state` gives the table with these changes applied, `fold_changes` works them
+    into it for good. A replayed micro-batch appends the same changes again, which the
+    merge counts once.
     """
-    s = change_stream(spark, path, schema, max_files_per_trigger)
+    spark.createDataFrame([], _with_epoch(schema)).write.mode("append").partitionBy("epoch").parquet(changes_path)
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        feed = C.normalize_feed(batch)
-        state = spark.table(state_table)
-        replace_table(C.merge_changes(state, feed), state_table, layers)
+    def append_latest(batch: DataFrame, epoch: int) -> None:
+        latest = C.latest_change(C.normalize_feed(batch)).withColumn("epoch", F.lit(epoch).cast("long"))
+        latest.write.mode("append").partitionBy("epoch").parquet(changes_path)
 
-    w = s.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    w = change_stream(spark, path, schema, max_files_per_trigger).writeStream.foreachBatch(append_latest)
+    w = w.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     q = w.start()
     if available_now:
         q.awaitTermination()
     return q
+
+
+def merged_state(
+    spark: SparkSession, state_table: str, schema: T.StructType, changes_path: str, folded: int = -1
+) -> DataFrame:
+    """The merge state in `state_table` with the streamed changes applied.
+
+    Deleted keys stay as tombstones, so that an older change arriving later cannot bring a
+    key back; `changes.merged_table` gives the visible table. Micro-batches up to `folded`,
+    which the state already holds, are not read.
+    """
+    changes = spark.read.schema(_with_epoch(schema)).parquet(changes_path).filter(F.col("epoch") > folded)
+    return C.merge_changes(spark.table(state_table), changes)
+
+
+def fold_changes(
+    spark: SparkSession, state_table: str, schema: T.StructType, changes_path: str, layers: Layers, folded: int = -1
+) -> int:
+    """Replace `state_table` by its state with the streamed changes applied; returns the
+    last micro-batch that readers may skip from now on (see `merged_state`).
+
+    The newest micro-batch may still be written or replayed, so it is never skipped.
+    """
+    newest = spark.read.schema(_with_epoch(schema)).parquet(changes_path).agg(F.max("epoch")).first()[0]
+    replace_table(merged_state(spark, state_table, schema, changes_path, folded), state_table, layers)
+    return folded if newest is None else max(folded, newest - 1)

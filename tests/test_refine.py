@@ -6,7 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakestrata.operators import rules as R
-from lakestrata.plans.refine import CLEANSING, Refiner, RuleError, RuleRegistry, TableSpec, default_registry, plan_table
+from lakestrata.operators.audit import AuditLog
+from lakestrata.plans.refine import (
+    CLEANSING,
+    ENRICHMENT,
+    STANDARDISATION,
+    Refiner,
+    RuleError,
+    RuleRegistry,
+    TableSpec,
+    default_registry,
+    plan_table,
+)
 from lakestrata.plans.silver import silver_config, silver_registry
 from lakestrata.plans.warehouse import setup_layers
 from lakestrata.sources.catalog import Layers, replace_table
@@ -84,6 +95,8 @@ def test_audited_refine_records_success_and_failure(spark, tmp_root):
     record, result = ref.run_audited("cust_info", count_steps=True)
     assert record["load_status"] == "SUCCESS" and record["row_loaded"] == 2
     assert [c[3] for c in result.step_counts] == [4, 4, 3, 2, 2, 2, 2, 2, 2, 2]
+    stored = AuditLog(spark, layers).rule_counts().filter(F.col("batch_id") == record["batch_id"]).orderBy("step")
+    assert [(r.step, r.stage, r.rule, r.rows_after) for r in stored.collect()] == result.step_counts
     broken = silver_config(layers, ["cust_info"])
     spec = broken["cust_info"]
     stages = [(s, [c if c.name != "require_keys" else type(c)("require_keys", {"columns": ["nope"]}) for c in calls]) for s, calls in spec.stages]
@@ -91,3 +104,18 @@ def test_audited_refine_records_success_and_failure(spark, tmp_root):
     record, _ = Refiner(spark, broken, layers, silver_registry()).run_audited("cust_info")
     assert record["load_status"] == "FAILED" and "require_keys" in record["error_message"]
     assert spark.table(f"{layers.silver}.cust_info").count() == 2
+
+
+def test_a_rule_that_fails_on_data_is_named_with_its_stage(spark, tmp_root):
+    layers = _bronze(spark, tmp_root, ROWS)
+
+    def strict(df):
+        return df.withColumn("checked", F.when(F.col("cst_id").isNull(), F.raise_error(F.lit("no id"))).otherwise("ok"))
+
+    registry = silver_registry().register(STANDARDISATION, "strict_ids", strict)
+    stages = [(CLEANSING, ["normalize_strings"]), (STANDARDISATION, ["strict_ids", "map_gender"]), (ENRICHMENT, ["tag_source_layer"])]
+    spec = TableSpec.of("t", {"source_table": f"{layers.bronze}.cust_info", "target_table": f"{layers.silver}.strict", "stages": stages})
+    record, result = Refiner(spark, {"t": spec}, layers, registry).run_audited("t")
+    assert result is None and record["load_status"] == "FAILED"
+    assert "strict_ids (standardisation_rules)" in record["error_message"] and "no id" in record["error_message"]
+    assert not spark.catalog.tableExists(f"{layers.silver}.strict")
