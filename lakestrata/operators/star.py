@@ -8,10 +8,12 @@ that facts point to when a business key does not resolve, so fact joins keep eve
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakestrata.functions.keys import crm_customer_key, surrogate_key
 
@@ -74,21 +76,24 @@ def conformed_customers(customers: DataFrame, reference: DataFrame, locations: D
     )
 
 
+def build_dimension(members: DataFrame, business_key: Sequence[str], key: str) -> DataFrame:
+    """A dimension of `members`, one row per business key: surrogate key `key` first, then
+    the columns of `members`, and the unknown member (-1), whose texts are 'n/a' and whose
+    business key and other values are NULL."""
+    keyed = assign_surrogate_keys(members, business_key, key).select(key, *members.columns)
+
+    def unknown(field: T.StructField) -> Column:
+        named = isinstance(field.dataType, T.StringType) and field.name not in business_key
+        return F.lit(UNKNOWN_TEXT if named else None).cast(field.dataType).alias(field.name)
+
+    one = members.sparkSession.range(1)
+    return keyed.unionByName(one.select(F.lit(UNKNOWN_KEY).cast("bigint").alias(key), *map(unknown, members.schema)))
+
+
 def build_dim_customers(customers: DataFrame, reference: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension: conformed customers with a surrogate key, plus the
     unknown member (-1)."""
-    rows = conformed_customers(customers, reference, locations)
-    keyed = assign_surrogate_keys(rows, ["cst_id"], "customer_key")
-    cols = ["customer_key", "cst_id", "cst_key", "first_name", "last_name", "marital_status",
-            "gender", "birth_date", "country", "create_date"]
-    spark = customers.sparkSession
-    unknown = spark.createDataFrame(
-        [(UNKNOWN_KEY, None, UNKNOWN_TEXT, UNKNOWN_TEXT, UNKNOWN_TEXT, UNKNOWN_TEXT, UNKNOWN_TEXT,
-          None, UNKNOWN_TEXT, None)],
-        "customer_key bigint, cst_id string, cst_key string, first_name string, last_name string, "
-        "marital_status string, gender string, birth_date date, country string, create_date date",
-    )
-    return keyed.select(*cols).unionByName(unknown)
+    return build_dimension(conformed_customers(customers, reference, locations), ["cst_id"], "customer_key")
 
 
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -121,17 +126,7 @@ def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product dimension: current products with a surrogate key, plus the unknown
     member (-1)."""
-    keyed = assign_surrogate_keys(current_products(products, categories), ["prd_code"], "product_key")
-    cols = ["product_key", "prd_id", "prd_code", "product_name", "cat_id", "category",
-            "subcategory", "maintenance", "cost", "product_line", "start_date"]
-    unknown = products.sparkSession.createDataFrame(
-        [(UNKNOWN_KEY, None, None, UNKNOWN_TEXT, UNKNOWN_TEXT, UNKNOWN_TEXT, UNKNOWN_TEXT,
-          UNKNOWN_TEXT, None, UNKNOWN_TEXT, None)],
-        "product_key bigint, prd_id bigint, prd_code string, product_name string, cat_id string, "
-        "category string, subcategory string, maintenance string, cost int, product_line string, "
-        "start_date date",
-    )
-    return keyed.select(*cols).unionByName(unknown)
+    return build_dimension(current_products(products, categories), ["prd_code"], "product_key")
 
 
 def sales_lines(sales: DataFrame) -> DataFrame:
@@ -149,37 +144,59 @@ def sales_lines(sales: DataFrame) -> DataFrame:
     )
 
 
-def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Sales lines with resolved surrogate keys; unresolved keys point to -1.
+@dataclass(frozen=True)
+class DimensionLookup:
+    """How fact rows find their member of a dimension.
 
-    Left joins against dimensions that are unique on their business key keep the row
-    count. Skewed customers (one account can hold a large share of lines) are split
-    by adaptive execution's skew-join handling, or avoided entirely when the dimension
-    is small enough to broadcast, which Spark decides from its measured size.
+    `on` maps fact columns to the dimension's business key columns. For a dimension with
+    several versions per business key, `at` names the fact column whose time must lie in
+    the version's [valid_from, valid_to); a NULL end is open.
     """
-    cust = dim_customers.filter(F.col("cst_id").isNotNull()).select(
-        F.col("cst_id").alias("__cid"), "customer_key"
-    )
-    prod = dim_products.filter(F.col("prd_code").isNotNull()).select(
-        F.col("prd_code").alias("__pcode"), "product_key"
-    )
-    f = (
-        sales.join(cust, sales["sls_cust_id"] == cust["__cid"], "left")
-        .join(prod, sales["sls_prd_key"] == prod["__pcode"], "left")
-    )
-    return f.select(
-        F.col("sls_ord_num").alias("order_number"),
-        F.col("sls_cust_id").alias("cst_id"),
-        F.col("sls_prd_key").alias("prd_code"),
-        F.coalesce("customer_key", F.lit(UNKNOWN_KEY).cast("bigint")).alias("customer_key"),
-        F.coalesce("product_key", F.lit(UNKNOWN_KEY).cast("bigint")).alias("product_key"),
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("ship_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
+
+    dimension: DataFrame
+    key: str
+    on: Mapping[str, str]
+    at: str | None = None
+    valid_from: str = "valid_from"
+    valid_to: str = "valid_to"
+
+
+def build_fact(rows: DataFrame, lookups: Sequence[DimensionLookup]) -> DataFrame:
+    """`rows` with the surrogate key of each looked-up dimension; unresolved keys are -1.
+
+    Left joins against members that are unique per business key (and time) keep the row
+    count. Skewed members (one account can hold a large share of lines) are split by
+    adaptive execution's skew-join handling, or avoided entirely when the dimension is
+    small enough to broadcast, which Spark decides from its measured size.
+    """
+    for look in lookups:
+        fields = [*look.on.values(), *([look.valid_from, look.valid_to] if look.at else [])]
+        members = look.dimension.dropna(subset=list(look.on.values())).select(
+            *[F.col(c).alias(f"__{c}") for c in fields], F.col(look.key).alias("__key")
+        )
+        found = F.lit(True)
+        for ours, theirs in look.on.items():
+            found = found & (F.col(ours) == F.col(f"__{theirs}"))
+        if look.at:
+            start, end = F.col(f"__{look.valid_from}"), F.col(f"__{look.valid_to}")
+            found = found & (start.isNull() | (F.col(look.at) >= start)) & (end.isNull() | (F.col(look.at) < end))
+        key = F.coalesce("__key", F.lit(UNKNOWN_KEY).cast("bigint")).alias(look.key)
+        rows = rows.join(members, found, "left").select(*rows.columns, key)
+    return rows
+
+
+def build_fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Sales lines with the keys of their customer and product."""
+    lines = sales_lines(sales)
+    found = build_fact(
+        lines,
+        [
+            DimensionLookup(dim_customers, "customer_key", {"cst_id": "cst_id"}),
+            DimensionLookup(dim_products, "product_key", {"prd_code": "prd_code"}),
+        ],
     )
+    business, rest = lines.columns[:3], lines.columns[3:]
+    return found.select(*business, "customer_key", "product_key", *rest)
 
 
 def date_rows(dates: Column) -> list[Column]:

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from lakestrata.operators import star as ST
+from lakestrata.operators.changes import version_history
+from lakestrata.operators.quality import mark_rows
 from lakestrata.plans import jobs
 from lakestrata.plans import warehouse as W
 from lakestrata.plans.silver import refined
@@ -43,3 +45,29 @@ def test_dimension_joins_never_multiply_lines(spark, sf_small):
     assert customers.groupBy("cst_id").count().filter("count > 1").count() == 0
     assert products.groupBy("prd_code").count().filter("count > 1").count() == 0
     assert lines.join(customers, "cst_id", "left").count() == lines.count()
+
+
+def test_history_dimension_and_fact_of_any_schema(spark):
+    """Machines change site; readings belong to the version that was valid at their time."""
+    feed = spark.createDataFrame(
+        [(1, "m1", "I", "north", 10), (2, "m1", "U", "north", 20), (3, "m1", "U", "south", 30), (4, "m2", "I", "east", 10), (5, "m2", "D", None, 40)],
+        "seq int, machine string, op string, site string, at int",
+    )
+    history = version_history(feed, ["site"], keys=["machine"], order=["at", "seq"])
+    versions = sorted((r.machine, r.site, r.valid_from, r.valid_to, r.seq) for r in history.collect())
+    assert versions == [("m1", "north", 10, 30, 1), ("m1", "south", 30, None, 3), ("m2", "east", 10, 40, 4)]
+    dim = ST.build_dimension(history.drop("is_current", "seq"), ["machine", "valid_from"], "machine_key")
+    unknown = dim.filter("machine_key = -1").first()
+    assert (unknown.machine, unknown.site, unknown.valid_from) == (None, "n/a", None)
+    readings = spark.createDataFrame([("m1", 10, 1.0), ("m1", 30, 2.0), ("m2", 40, 3.0), ("m2", 39, 4.0), (None, 10, 5.0)], "id string, at int, value double")
+    fact = ST.build_fact(readings, [ST.DimensionLookup(dim, "machine_key", {"id": "machine"}, at="at")])
+    sites = {r.value: r.site for r in fact.join(dim.select("machine_key", "site"), "machine_key").collect()}
+    assert sites == {1.0: "north", 2.0: "south", 3.0: "n/a", 4.0: "east", 5.0: "n/a"}
+
+
+def test_rows_are_marked_by_any_checks(spark):
+    rows = spark.createDataFrame([(1, "a"), (-1, None), (None, "b")], "n int, s string")
+    marked = mark_rows(rows, {"negative": F.col("n") < 0, "no_text": F.col("s").isNull()})
+    assert {(r.n, r.status, tuple(r.reasons)) for r in marked.collect()} == {
+        (1, "accepted", ()), (-1, "rejected", ("negative", "no_text")), (None, "accepted", ())
+    }
