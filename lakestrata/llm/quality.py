@@ -3,7 +3,7 @@ across its documents.
 
 Everything is built-in Spark functions. Positions and hashes of word windows share one
 long, so that repeated windows of a document are found by sorting an array of longs; no
-word or window becomes a row. Lines become rows of a hash and a word count only.
+word or window of every text becomes a row. Lines become rows of a hash and a word count only.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+#: Window hashes kept of a line. Near copies share nearly all windows, so hardly ever none of these.
+SAMPLE = 4
 
 
 def _with(value: Column, body) -> Column:
@@ -25,9 +27,8 @@ def _with(value: Column, body) -> Column:
 
 
 def window_repeats(words: Column, window: int = 3) -> Column:
-    """Struct of `words`, the number of words that lie in a window of `window` words found
-    twice or more in the array (first occurrences included), and `sketch`, the least hash
-    of its windows, which most near copies share.
+    """The number of words that lie in a window of `window` words found twice or more in the
+    array, first occurrences included.
 
     Windows are compared by 64-bit hashes of their words, cut by as many bits as the
     window's position needs.
@@ -57,13 +58,8 @@ def window_repeats(words: Column, window: int = 3) -> Column:
                 lambda s, p: F.struct(p.alias("last"), (s["words"] + F.least(F.lit(window), p - s["last"])).alias("words")),
             )["words"]
 
-        def measured(keys: Column) -> Column:
-            least = F.call_function("shiftrightunsigned", keys[0], bits)
-            return F.struct(_with(starts_of_repeats(keys), covered).alias("words"), least.alias("sketch"))
-
         keys = F.sort_array(F.transform(F.sequence(F.lit(0), n - 1), keyed))
-        none = F.struct(F.lit(0).alias("words"), F.xxhash64(hashed).alias("sketch"))
-        return F.when(n < 1, none).otherwise(_with(keys, measured))
+        return F.when(n < 1, 0).otherwise(_with(_with(keys, starts_of_repeats), covered))
 
     return _with(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)
 
@@ -74,18 +70,30 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(line), f"[{SPACE}]+", " "))
 
 
-def _line_hashes(lines: Column) -> Column:
-    """(line, words) of each line: its hash and its number of words."""
-    return F.transform(
-        lines,
-        lambda line: F.struct(line_hash(line).alias("line"), F.regexp_count(line, F.lit(f"[^{SPACE}]+")).alias("words")),
-    )
+def least_hashes(hashes: Column) -> Column:
+    """The `SAMPLE` least of an array of hashes. Those of a union follow from those of its parts."""
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SAMPLE)
+
+
+def _line_entries(lines: Column, window: int = 3) -> Column:
+    """(line, words, sample) of each line: its hash, its number of words and the least hashes
+    of its windows of words."""
+
+    def entry(line: Column) -> Column:
+        def of_words(words: Column) -> Column:
+            starts = F.sequence(F.lit(0), F.greatest(F.size(words) - window, F.lit(0)))
+            hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(window)]))
+            return F.struct(line_hash(line).alias("line"), F.size(words).alias("words"), least_hashes(hashes).alias("sample"))
+
+        return _with(F.regexp_extract_all(line, F.lit(f"([^{SPACE}]+)")), of_words)
+
+    return F.transform(lines, entry)
 
 
 def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """One row per document: id, host, content (hash of the text), sketch (a hash that most
-    near copies share), the counts n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, and lines (array of hash and words). A NULL text has no words."""
+    """One row per document: id, host, content (hash of the text), the counts n_words,
+    word_chars, n_symbols, n_dup_lines, n_repeat_words, and lines (array of hash, words and
+    sample). A NULL text has no words."""
     worded = docs.select(
         F.col(id_col).alias("id"), F.coalesce(host_col, F.lit("")).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     ).select(
@@ -99,28 +107,57 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "id",
         "host",
         F.xxhash64("text").alias("content"),
-        F.col("repeats.sketch").alias("sketch"),
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.col("repeats.words").cast("long").alias("n_repeat_words"),
-        _line_hashes(F.col("lines")).alias("lines"),
+        F.col("repeats").cast("long").alias("n_repeat_words"),
+        _line_entries(F.col("lines")).alias("lines"),
     )
 
 
-def frequent_lines(occurrences: DataFrame, max_documents: int, min_variety: float) -> DataFrame:
-    """(host, line) of lines that more than `max_documents` distinct texts of a host hold.
+def frequent_lines(measures: DataFrame, occurrences: DataFrame, max_documents: int, min_own: float = 0.1) -> DataFrame:
+    """(host, line) of lines that more than `max_documents` different documents of a host hold.
 
-    Texts that are near copies of each other share most of their lines without any of
-    them being boilerplate. So the texts must also differ: their sketches have to be
-    above the limit too, and at least `min_variety` of the number of texts.
+    Near copies share most of their lines without any of them being boilerplate, so they
+    count as one document. What tells documents apart is their own words, those outside the
+    lines that many texts hold; pages that differ there differ, however much boilerplate
+    they share. Texts whose own words share a sampled window are near copies, as are texts
+    with less than `min_own` of their words their own that share their rarest common line.
     """
-    texts = occurrences.select("host", "line", "sketch", "content").distinct()
-    sketches = texts.groupBy("host", "line", "sketch").agg(F.count(F.lit(1)).alias("texts"))
-    lines = sketches.groupBy("host", "line").agg(F.count(F.lit(1)).alias("sketches"), F.sum("texts").alias("texts"))
-    limit = F.greatest(F.lit(float(max_documents)), F.col("texts") * min_variety)
-    return lines.filter(F.col("sketches") > limit).select("host", "line")
+    texts = occurrences.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"))
+    common = texts.filter(F.col("texts") > max_documents)
+    holders = (
+        occurrences.select("host", "line", "content")
+        .distinct()
+        .join(common, ["host", "line"])
+        .groupBy("host", "content")
+        .agg(F.collect_set("line").alias("common"), F.min(F.struct("texts", "line")).alias("rarest"))
+    )
+    own = F.filter("lines", lambda x: ~F.array_contains("common", x["line"]))
+    own_words = F.aggregate(F.col("own"), F.lit(0), lambda n, x: n + x["words"])
+    few = own_words < min_own * F.col("n_words")
+    marks = F.when(few, F.array("rarest.line")).otherwise(least_hashes(F.flatten(F.col("own.sample"))))
+    marked = cut_lineage(
+        measures.select("host", "content", "n_words", "lines")
+        .join(holders, ["host", "content"])
+        .withColumn("own", own)
+        .select("host", "content", "common", marks.alias("marks"))
+        .dropDuplicates(["host", "content"])
+    )
+    each = marked.select("host", "content", F.explode("marks").alias("mark"))
+    shared = each.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    widest = F.max(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "mark")).alias("widest")
+    documents = each.join(shared, ["host", "mark"], "left").groupBy("host", "content").agg(widest)
+    return (
+        marked.join(documents, ["host", "content"])
+        .select("host", F.explode("common").alias("line"), "widest.mark")
+        .distinct()
+        .groupBy("host", "line")
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .filter(F.col("documents") > max_documents)
+        .select("host", "line")
+    )
 
 
 def judge_documents(
@@ -129,7 +166,6 @@ def judge_documents(
     text_col: str = "text",
     host_col: str = "source",
     max_documents: int = 20,
-    min_variety: float = 0.3,
     min_left: float = 0.3,
 ) -> DataFrame:
     """One row per document with its measures and verdict.
@@ -144,10 +180,10 @@ def judge_documents(
     columns other than the three named are not read, so their names cannot clash.
     """
     measures = cut_lineage(text_measures(docs, id_col, text_col, host_col))
-    occurrences = measures.select("host", "content", "sketch", F.posexplode("lines").alias("at", "entry")).select(
-        "host", "content", "sketch", "at", "entry.line", "entry.words"
+    occurrences = measures.select("host", "content", F.posexplode("lines").alias("at", "entry")).select(
+        "host", "content", "at", "entry.line", "entry.words"
     )
-    frequent = frequent_lines(occurrences, max_documents, min_variety)
+    frequent = frequent_lines(measures, occurrences, max_documents)
     removed = (
         occurrences.distinct()
         .join(frequent, ["host", "line"])
@@ -161,7 +197,7 @@ def judge_documents(
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= min_left * F.col("n_words")))
         .withColumnRenamed("id", id_col)
-        .drop("lines", "sketch")
+        .drop("lines")
     )
 
 

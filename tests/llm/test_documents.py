@@ -52,6 +52,30 @@ def test_repeated_lines_deplete_documents_but_not_near_copies(spark):
     assert kept[100] == own[0] and kept[200] == rows[60][1]
 
 
+def test_pages_of_mostly_shared_text_are_depleted(spark):
+    shared = "\n".join(" ".join(f"menu{i}x{j}" for j in range(16)) for i in range(10))
+    pages = [(i, shared + "\n" + " ".join(f"p{i}x{j}" for j in range(40)), "h") for i in range(60)]
+    notice = "This line stands below every text of the host"
+    texts = [[f"t{i}x{j}" for j in range(80)] for i in range(26)]
+    unrelated = [(100 + i, " ".join(t) + "\n" + notice, "g") for i, t in enumerate(texts)]
+    copies = [(200 + i, " ".join([*texts[0][:i % 80], f"new{i}", *texts[0][i % 80 + 1 :]]) + "\n" + notice, "g") for i in range(100)]
+    docs = spark.createDataFrame(pages + unrelated + copies, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in quality.keep_good_documents(docs).collect()}
+    assert set(kept) == {*range(100, 126), *range(200, 300)}
+    assert not any(notice in text for text in kept.values())
+
+
+def test_edited_copies_are_not_depleted(spark):
+    lines = [[f"a{i}x{j}" for j in range(70)] for i in range(2)]
+    rows = []
+    for i in range(400):
+        edited = [list(line) for line in lines]
+        edited[i % 2][i // 2 % 70] = f"new{i}"
+        rows.append((i, "\n".join(map(" ".join, edited)), "h"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {(r.doc_id, r.text) for r in quality.keep_good_documents(docs).collect()} == {r[:2] for r in rows}
+
+
 def test_secrets(odd_documents):
     expected = [(r.doc_id, tuple(plain.basic_secrets(r.text))) for r in odd_documents.collect()]
     found = secrets.find_secrets(odd_documents, rules=secrets.RULES[:3], keep=["doc_id"]).collect()
