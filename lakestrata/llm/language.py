@@ -145,8 +145,10 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The documents whose text has a language; a missing `lang_col` value is filled with
-    the predicted one. Documents without any letter go."""
+    """The documents whose text has a letter; a missing `lang_col` value is filled with the
+    predicted one, or stays missing if the model knows no language."""
+    if not model.languages:
+        return docs.filter(F.col(text_col).rlike(r"\p{L}"))
     read = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
     found = with_language(read, model).filter(F.col("language.lang") != UNDETERMINED)
     lang = F.coalesce(F.col("doc")[lang_col], F.col("language.lang"))

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lakestrata.llm import chunk_encoding, language, packing, quality, secrets, simhash, unigram
@@ -156,6 +157,14 @@ def test_languages(spark, sf_small):
     assert {k: round(v, 1) for k, v in model.mixture(english + " " + german).items()} == {"en": 0.5, "de": 0.5}
 
 
+def test_unlabelled_documents_are_kept(odd_documents):
+    docs = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(docs, language.fit_language_model(docs))
+    expected = [tuple(r) for r in docs.collect() if any(c.isalpha() for c in r.text or "")]
+    assert kept.columns == docs.columns
+    same_rows(kept, expected)
+
+
 def test_languages_of_odd_texts(odd_documents):
     model = language.fit_language_model(odd_documents)
     got = {r.doc_id: r.language for r in language.with_language(odd_documents, model).collect()}
