@@ -4,7 +4,8 @@ A page is a sequence of words and tags. Words score positive where labelled page
 content under the same kind of element and negative where they have menus and the like;
 tags score negative, by how much more often they stand outside the content. One linear
 scan finds the contiguous region with the greatest sum. What the region still holds of
-adverts, forms, notices or comments is left out.
+adverts, forms, notices or comments is left out. Names of classes only hint at those: text
+under such a name counts for less, and is the main text where the page has no better.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ INLINE = set(
     "sub sup time tt u var wbr br".split()
 )
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, and words in the class, id or role of one, that hold no main text.
+#: Elements that hold no main text, and words in the class, id or role of one that hint at it.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent notice notices alert "
@@ -42,23 +43,30 @@ ASIDE_NAMES = set(
 #: Heads are part of the content inside these elements and not elsewhere.
 HEADS = {"header", "masthead", "hgroup"}
 CONTENT = {"article", "main"}
+#: What a word counts for under each further element with such a name, and how many are told apart.
+NAMED_SHARE = 0.25
+NAMED_LEVELS = 8
 
 
 @dataclass
 class Block:
-    """Text between two block-level tags, and the elements that began before it."""
+    """Text between two block-level tags, and the elements that began before it. `named` is
+    the number of elements around it whose names hint at something else than main text."""
 
     text: str
     under: str
     aside: bool
+    named: int
     in_content: bool
     tags: list[str] = field(default_factory=list)
 
 
-def _is_aside(tag: str, attributes: str, in_content: bool) -> bool:
-    if tag in ASIDE or (tag in HEADS and not in_content):
-        return True
-    if tag in CONTENT or tag in ("html", "body") or "=" not in attributes:
+def _is_aside(tag: str, in_content: bool) -> bool:
+    return tag in ASIDE or (tag in HEADS and not in_content)
+
+
+def _is_named_aside(tag: str, attributes: str, in_content: bool) -> bool:
+    if tag in ("html", "body") or "=" not in attributes:
         return False
     names = {w for m in ATTRIBUTE.finditer(attributes) for w in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower())}
     return bool(names & ASIDE_NAMES) or (bool(names & HEADS) and not in_content)
@@ -70,7 +78,7 @@ def page_blocks(page: str) -> list[Block]:
     A quote that is never closed ends with its tag, so that it does not swallow the page.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = [("body", False, False)]
+    stack: list[tuple[str, bool, int, bool]] = [("body", False, 0, False)]
     parts: list[str] = []
     tags: list[str] = []
     at = 0
@@ -79,7 +87,7 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append(Block(text, *stack[-1][:2], stack[-1][2], list(tags)))
+            blocks.append(Block(text, *stack[-1], list(tags)))
             tags.clear()
 
     lowered = ""
@@ -101,7 +109,7 @@ def page_blocks(page: str) -> list[Block]:
             continue
         if not found[1]:
             tags.append(tag)
-        if tag in INLINE and not _is_aside(tag, found[3], True):
+        if tag in INLINE and not _is_named_aside(tag, found[3], True):
             if tag == "br":
                 parts.append(" ")
             continue
@@ -109,7 +117,7 @@ def page_blocks(page: str) -> list[Block]:
             if all(s[0] != tag for s in stack):
                 continue
         close_block()
-        if tag in EMPTY or tag == "p" and not _is_aside(tag, found[3], True) and not found[1]:
+        if tag in EMPTY or tag == "p" and not _is_named_aside(tag, found[3], True) and not found[1]:
             continue
         if found[1]:
             for depth in range(len(stack) - 1, 0, -1):
@@ -117,8 +125,13 @@ def page_blocks(page: str) -> list[Block]:
                     del stack[depth:]
                     break
         elif not found[3].endswith("/"):
-            _, aside, in_content = stack[-1]
-            stack.append((tag, aside or _is_aside(tag, found[3], in_content), in_content or tag in CONTENT))
+            _, aside, named, in_content = stack[-1]
+            hinted = _is_named_aside(tag, found[3], in_content or tag in CONTENT)
+            if tag not in CONTENT:
+                named = min(named + hinted, NAMED_LEVELS)
+            elif not hinted:  # a comment can be an article too, and says so
+                named = 0
+            stack.append((tag, aside or _is_aside(tag, in_content), named, in_content or tag in CONTENT))
     parts.append(page[at:])
     close_block()
     return blocks
@@ -137,27 +150,42 @@ class Weights:
     word: float = 0.5
     tag: float = 0.05
 
-    def score(self, block: Block) -> tuple[float, float]:
-        """Cost of the tags before a block, and the sum of its words."""
+    def score(self, block: Block, named: int = 0) -> tuple[float, float]:
+        """Cost of the tags before a block, and the sum of its words. Blocks under more than
+        `named` hinting names are left out."""
         tags = -sum(self.tags.get(t, self.tag) for t in block.tags)
-        if block.aside:
+        if block.aside or block.named > named:
             return tags, -self.word / 2
         return tags, self.words.get(block.under, self.word) * (block.text.count(" ") + 1)
 
 
-def main_text(page: str | None, weights: Weights = Weights()) -> str:
-    """The blocks of the best region, joined by newlines; empty if nothing scores."""
-    blocks = page_blocks(page or "")
+def best_region(blocks: list[Block], weights: Weights, named: int) -> tuple[float, list[Block]]:
+    """The greatest sum of a contiguous region, and its blocks that are not left out."""
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for i, block in enumerate(blocks):
-        tags, words = weights.score(block)
+        tags, words = weights.score(block, named)
         if total + tags <= 0:
             total, start = words, i
         else:
             total += tags + words
         if total >= best:
             best, region = total, (start, i + 1)
-    return "\n".join(b.text for b in blocks[slice(*region)] if not b.aside)
+    return best, [b for b in blocks[slice(*region)] if not b.aside and b.named <= named]
+
+
+def main_text(page: str | None, weights: Weights = Weights()) -> str:
+    """The blocks of the best region, joined by newlines; empty if nothing scores.
+
+    Regions that take in blocks under hinting names compete with the others at a lower
+    score, so that a page inside a wrapper with such a name keeps its text.
+    """
+    blocks = page_blocks(page or "")
+    best, chosen = 0.0, []
+    for named in sorted({b.named for b in blocks if not b.aside}):
+        total, region = best_region(blocks, weights, named)
+        if total * NAMED_SHARE**named > best:
+            best, chosen = total * NAMED_SHARE**named, region
+    return "\n".join(b.text for b in chosen)
 
 
 def fit_weights(pages: DataFrame, html_col: str = "html", sample: int = 2000) -> Weights:
@@ -173,7 +201,7 @@ def fit_weights(pages: DataFrame, html_col: str = "html", sample: int = 2000) ->
         for batch in batches:
             for page in batch["html"]:
                 for b in page_blocks(page):
-                    if not b.aside:
+                    if not b.aside and not b.named:
                         sums["word", b.under, b.in_content] += b.text.count(" ") + 1
                         sums.update(("tag", t, b.in_content) for t in b.tags)
         yield pd.DataFrame([(*k, n) for k, n in sums.items()], columns=["kind", "name", "content", "n"])

@@ -23,6 +23,17 @@ def test_main_text():
     assert main_text.main_text('<a href="' + "<" * 5000) == "<" * 5000
 
 
+def test_names_of_wrappers_do_not_hide_the_text():
+    text = "<p>" + "A sentence of the text. " * 20 + "</p>"
+    expected = ("A sentence of the text. " * 20).strip()
+    advert = '<div class="ad">buy now</div>'
+    for name in ("layout has-sidebar", "no-comments", "with-ads"):
+        assert main_text.main_text(f'<div class="{name}"><article>{text}{advert}</article></div>') == expected
+        assert main_text.main_text(f'<nav>Home</nav><div class="{name}">{text}{advert}</div>') == expected
+    comment = '<div id="comments"><article class="comment"><p>Thanks for all of it</p></article></div>'
+    assert main_text.main_text(f"<article>{text}</article>{comment}") == expected
+
+
 def test_weights_from_labelled_pages(spark):
     pages = spark.createDataFrame([(f"<div>menu words here</div><article><h2>Head</h2><p>text {i}</p></article>",) for i in range(20)], "html string")
     weights = main_text.fit_weights(pages)
