@@ -34,6 +34,12 @@ def test_names_of_wrappers_do_not_hide_the_text():
     assert main_text.main_text(f"<article>{text}</article>{comment}") == expected
 
 
+def test_long_attribute_values_stay_in_their_tag():
+    drawing = "<svg><path d='" + "M1 1 " * 1000 + "'/></svg><nav>"
+    assert main_text.main_text(f'<p>before <img src="data:image/svg+xml,{drawing}"> after</p>') == "before after"
+    assert main_text.main_text('<p><a href="x"">one</a> two</p><p class="y">three</p>') == "one two\nthree"
+
+
 def test_weights_from_labelled_pages(spark):
     pages = spark.createDataFrame([(f"<div>menu words here</div><article><h2>Head</h2><p>text {i}</p></article>",) for i in range(20)], "html string")
     weights = main_text.fit_weights(pages)
