@@ -9,6 +9,7 @@ tokenizers: the piece that starts first wins.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -22,6 +23,8 @@ from lakestrata.llm.wordpieces import UnitStore
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+#: A run of spaces and the word behind it.
+SPACED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
 class UnigramCounter:
@@ -39,6 +42,7 @@ class UnigramCounter:
         self.byte_fallback = byte_fallback
         self.neighbours = {p[i : i + 2] for p in scores for i in range(len(p) - 1)}
         self.words = UnitStore(self._count)
+        self.phrases = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in scores)
 
     def _count(self, word: str) -> int:
         """Counts add up where a word can be cut between characters that no piece holds side
@@ -48,6 +52,9 @@ class UnigramCounter:
             at = len(word) - 1 if line_end < 0 else max(line_end, 1)
             if word[at - 1 : at + 1] not in self.neighbours:
                 return self.words[word[:at]] + self.words[word[at:]]
+        return self._best(word)
+
+    def _best(self, word: str) -> int:
         if not self.known.issuperset(word):
             return self._count_with_unknown(word)
         best = [0.0] + [-math.inf] * len(word)
@@ -75,10 +82,14 @@ class UnigramCounter:
         return pieces[-1]
 
     def count(self, text: str | None) -> int:
-        """Pieces of a whole text. Each space starts a new word, as does the text; no piece
-        may hold a space behind its first character."""
+        """Pieces of a whole text, which starts with a space if it has none there. Words are
+        counted apart with all spaces before them, unless pieces reach from word to word."""
         if not text:
             return 0
+        if self.phrases or "  " in text or SPACE in text:
+            spaced = text.replace(" ", SPACE)
+            spaced = spaced if spaced[0] == SPACE else SPACE + spaced
+            return self._best(spaced) if self.phrases else sum([self.words[w] for w in SPACED_WORD.findall(spaced)])
         words = text.split(" ")
         return sum([self.words[SPACE + w] for w in (words if words[0] else words[1:])])
 
@@ -94,8 +105,7 @@ def piece_file_counter(path: str) -> UnigramCounter:
     normal = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     ranked = all(model.get_score(i).is_integer() for i in normal)
     scores = [-math.log(n + 2) if ranked else model.get_score(i) for n, i in enumerate(normal)]
-    pieces = [(model.id_to_piece(i), s) for i, s in zip(normal, scores)]
-    return UnigramCounter([(p, s) for p, s in pieces if SPACE not in p[1:]])
+    return UnigramCounter([(model.id_to_piece(i), s) for i, s in zip(normal, scores)])
 
 
 def token_count(text: Column, path: str) -> Column:

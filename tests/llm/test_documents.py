@@ -148,6 +148,22 @@ def test_unigram_counts(odd_documents, byte_fallback):
     assert [counter.count(t) for t in texts] == [len(reference.encode(t).ids) for t in texts]
 
 
+@pytest.mark.parametrize("phrases", [[], ["e▁t"]])
+def test_unigram_counts_of_runs_of_spaces(phrases):
+    pieces = ["▁", "▁▁", "▁▁▁▁", "▁the", "e", "t", "h", "▁t", ":", "\n", *phrases]
+    vocabulary = [(p, -1.0 - i % 4 / 4) for i, p in enumerate(pieces)]
+    reference = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary, *[(f"<0x{b:02X}>", 0.0) for b in range(256)]], 0, True))
+    reference.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=False)
+    counter = unigram.UnigramCounter(vocabulary)
+    texts = ["the:\n        the the  t\n    e", "   the", "the   ", " " * 50, "the t▁e the", "e the  x  t"]
+    assert [counter.count(t) for t in texts] == [len(reference.encode(t).ids) for t in texts]
+
+
+def test_pieces_of_several_spaces_are_used():
+    counter = unigram.piece_file_counter(tokenizer("piece_bpe_32k.model"))
+    assert counter.count("for x:\n        return") <= counter.count("for x:\n return") + 2  # not one for each space
+
+
 def test_languages(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").withColumn("held_out", language.held_out())
     model = language.fit_language_model(docs.filter("not held_out"))
