@@ -73,6 +73,21 @@ def test_large_products_stay_exact():
     assert int(scores[0, 0]) == (2**40 + 1) ** 2 + 9 and ids[0, 0] == 2
 
 
+def test_licence_texts_and_headers(spark):
+    texts = licenses.full_texts()
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 Some One\nAll rights reserved.\n\n{t}", name) for (name, kind), t in texts.items() if kind == "text"]
+    for (name, kind), text in texts.items():
+        if kind == "header":
+            words = text.split()
+            wrapped = [" ".join(words[i : i + 9]) for i in range(0, len(words), 9)]
+            rows.append((f"src/{name}.py", "#!/bin/python\n# Copyright 2020 Some One\n# " + "\n# ".join(wrapped) + "\nimport x\n", name))
+            rows.append((f"src/{name}.c", "/*\n" + "\n".join(wrapped) + "\n*/\nint x;\n", name))
+    rows += [("MIT/a.py", "x = 1", "MIT"), ("BSD-3-Clause/a/b.py", "x = 1", "BSD-3-Clause"), ("src/own.py", "# All rights reserved.", "Proprietary")]
+    rows += [("src/plain.py", "# Checks the license of a file and the permission to use it.\nx = 1", None)]
+    got = licenses.file_licences(spark.createDataFrame(rows, "path string, text string, expected string")).collect()
+    assert {r.path: r.licence for r in got} == {path: name for path, _, name in rows}
+
+
 def test_file_licences(spark):
     rows = [
         ("r/LICENSE", "Licensed under the Apache License, Version 2.0."),
