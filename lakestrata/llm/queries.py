@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import chunk_encoding, language, main_text, packing, quality, secrets, simhash, unigram, vectors
+from lakestrata.llm import (
+    byte_encoding,
+    chunk_encoding,
+    clustering,
+    filter_audit,
+    language,
+    main_text,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    unigram,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +114,25 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of unigram pieces of every document."""
     docs = _table(spark, folder, "documents")
     return docs.select("doc_id", unigram.token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"))
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of byte-level tokens, and digests of ids and decoded bytes, of every document."""
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    ids = F.col("ids")
+    return byte_encoding.encode_texts(_table(spark, folder, "documents"), path).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        byte_encoding.ids_digest(ids).alias("ids_sha256"),
+        F.sha2(byte_encoding.token_bytes(ids, path), 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of them."""
+    return filter_audit.audit_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components, by ten rounds of k-means."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings"), clusters=8, rounds=10, width=64)
