@@ -27,10 +27,6 @@ OVERLAP_CHARS = 1 << 10
 #: Characters at the end of a chunk where a word may be cut differently for lack of the
 #: text behind it: the longest fixed alternative of the pattern, and one looked ahead.
 UNSURE_CHARS = 4
-#: Belongs to no letter, number or space class in any version of Unicode.
-NEUTRAL = "\ue000"
-
-
 @lru_cache(maxsize=2)
 def rank_file_encoding(path: str, pattern: str = WORDS) -> tiktoken.Encoding:
     """The tokenizer of a file with a base64 token and its rank on each line."""
@@ -39,16 +35,19 @@ def rank_file_encoding(path: str, pattern: str = WORDS) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-@lru_cache(maxsize=1)
-def _newer_characters() -> regex.Pattern:
-    """Characters that only the newer Unicode tables of `regex` know as letters or numbers."""
-    points = "".join(chr(p) for p in range(0x110000) if not 0xD800 <= p < 0xE000)
-    single = {bytes([b]): b for b in range(256)}
-    newer = set()
-    for kind in (r"\p{L}", r"\p{N}"):
-        known = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single, special_tokens={})
-        newer |= set(regex.findall(kind, points)) ^ set(known.decode(known.encode_ordinary(points)))
-    return regex.compile("[" + "".join(sorted(newer)) + "]" if newer else r"(?!)")
+@lru_cache(maxsize=2)
+def _finder(kind: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+
+
+@lru_cache(maxsize=1 << 16)
+def _stand_in(char: str) -> str:
+    """The character, or one of the kind that the tokenizer takes it for: its Unicode tables
+    may be older or newer than those of `regex`."""
+    for kind, known in ((r"\p{L}", "\u00e9"), (r"\p{N}", "0")):
+        if _finder(kind).encode_ordinary(char):
+            return char if regex.match(kind, char) else known
+    return "\ue000" if regex.match(r"[\p{L}\p{N}]", char) else char
 
 
 def word_starts(text: str, pattern: str = WORDS) -> np.ndarray:
@@ -57,13 +56,14 @@ def word_starts(text: str, pattern: str = WORDS) -> np.ndarray:
     A text may be divided at these without changing a word on either side; behind white
     space it may not, as the pattern looks at the character after a run of it.
     """
-    plain = _newer_characters().sub(NEUTRAL, text)
-    return np.array([m.start() for m in regex.finditer(pattern, plain) if m.start() and not plain[m.start() - 1].isspace()], np.int64)
+    other = {ord(c): s for c in set(text) if c > "\x7f" and (s := _stand_in(c)) != c}
+    plain = text.translate(other) if other else text
+    return np.array([m.start() for m in regex.finditer(pattern, plain) if m.start() and not plain[m.start() - 1].isspace()], np.int32)
 
 
-def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+def _lists(parts: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*parts, np.empty(0, np.int64)]), kind))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *parts], dtype=np.int32, casting="unsafe")))
 
 
 def token_ids(text: Column, ranks_path: str, pattern: str = WORDS) -> Column:
@@ -72,7 +72,7 @@ def token_ids(text: Column, ranks_path: str, pattern: str = WORDS) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoding = rank_file_encoding(ranks_path, pattern)
-        return _lists([encoding.encode_to_numpy(t, disallowed_special=()).astype(np.int64) for t in texts.to_pylist()], pa.int32())
+        return _lists([encoding.encode_to_numpy(t.as_py(), disallowed_special=()) for t in texts])
 
     return encode(text)
 
@@ -83,7 +83,7 @@ def token_bytes(ids: Column, ranks_path: str, pattern: str = WORDS) -> Column:
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         encoding = rank_file_encoding(ranks_path, pattern)
-        return pa.array([encoding.decode_bytes(x) for x in ids.to_pylist()], pa.binary())
+        return pa.array((encoding.decode_bytes(x.values.to_numpy().tolist()) for x in ids), pa.binary())
 
     return decode(ids)
 
@@ -99,7 +99,7 @@ def _divided(chunks: DataFrame, pattern: str, chunk_chars: int, overlap: int) ->
             starts = word_starts(text, pattern)
             heads.append(starts[starts < overlap])
             tails.append(starts[(starts >= chunk_chars) & (starts < len(text) - UNSURE_CHARS)] - chunk_chars)
-        return pa.StructArray.from_arrays([_lists(heads, pa.int32()), _lists(tails, pa.int32())], ["head", "tail"])
+        return pa.StructArray.from_arrays([_lists(heads), _lists(tails)], ["head", "tail"])
 
     order = Window.partitionBy("row").orderBy("chunk")
     found = chunks.select("row", "chunk", edges("text").alias("e")).select("row", "chunk", "e.head", "e.tail")
