@@ -19,9 +19,10 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.llm.wordpieces import WORDS
 from lakestrata.session import cut_lineage
 
+#: How tokenizers of this family cut a text into words, written so that no match is tried twice.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
 #: Characters at the end of a chunk where a word may be cut differently for lack of the

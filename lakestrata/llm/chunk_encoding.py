@@ -27,7 +27,7 @@ from lakestrata.llm.wordpieces import UnitStore, symbol_bytes
 
 WINDOW_DOUBLINGS = 4
 MEAN_CHUNK_BYTES = 512
-STORE_CHUNKS = 100_000
+LONGEST_CHUNK = 32 * MEAN_CHUNK_BYTES
 SPACES = b" \t\n\x0b\x0c\r"
 
 
@@ -62,7 +62,7 @@ class ChunkEncoder:
         self.symbols = {byte: symbol for symbol, byte in symbol_bytes().items()}
         self.plain = all(self._same(w) for w in ("the", "élève", "straße", "слово"))
         self.words = UnitStore(self._word)
-        self.chunks = UnitStore(self._chunk, STORE_CHUNKS)
+        self.chunks = UnitStore(self._chunk, longest=LONGEST_CHUNK)
 
     def _same(self, word: str) -> bool:
         """Whether a lower-case word reaches the model as its UTF-8 bytes, unchanged."""

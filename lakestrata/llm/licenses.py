@@ -62,7 +62,8 @@ distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""
 LEGAL = "(?i)licen[cs]|permission|warrant"
 #: Words too common in prose to make a line worth comparing.
 COMMON = "a all and by code for form in into is it of public source style terms the this to use v version work under subject with no".split()
-LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
+#: Names such as LICENSE, COPYING.md, LICENSE-Apache-2.0 and COPYING.LESSER, but no source files.
+LICENCE_FILE = r"(?i)(^|/)(licen[cs]es?|copying|notice)([_-][a-z0-9+-]+(\.[0-9]+)*)?(\.(txt|md|rst|lesser|mit|apache|bsd|gpl|lgpl))?$"
 
 
 WORD = r"([a-z0-9]+(?:[.-][a-z0-9]+)*)"

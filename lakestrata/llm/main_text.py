@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -72,27 +73,43 @@ def _is_named_aside(tag: str, attributes: str, in_content: bool) -> bool:
     return bool(names & ASIDE_NAMES) or (bool(names & HEADS) and not in_content)
 
 
+@lru_cache(maxsize=None)
+def _end_of(tag: str) -> re.Pattern:
+    return re.compile(f"</{tag}", re.I | re.A)
+
+
 def page_blocks(page: str) -> list[Block]:
     """Blocks of a page in order, with the tags before each. One pass over the page.
 
     A quote that is never closed ends with its tag, so that it does not swallow the page.
+    Elements within a line never divide it. If all text of a block stands in ones whose
+    names hint at something else, the block counts as one under such a name.
     """
     blocks: list[Block] = []
     stack: list[tuple[str, bool, int, bool]] = [("body", False, 0, False)]
     parts: list[str] = []
     tags: list[str] = []
     at = 0
+    hint, depth = "", 0  # an open inline element with a hinting name, and how many like it are open
+    own = False  # whether the block has text outside of those
+
+    def add(text: str) -> None:
+        nonlocal own
+        parts.append(text)
+        own = own or not hint and bool(text) and not text.isspace()
 
     def close_block() -> None:
+        nonlocal own
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append(Block(text, *stack[-1], list(tags)))
+            under, aside, named, in_content = stack[-1]
+            blocks.append(Block(text, under, aside, min(named + (not own), NAMED_LEVELS), in_content, list(tags)))
             tags.clear()
+        own = False
 
-    lowered = ""
     while found := TAG.search(page, at):
-        parts.append(page[at : found.start()])
+        add(page[at : found.start()])
         at = found.end()
         if found[0] == "<!--":
             end = page.find("-->", at)
@@ -103,26 +120,29 @@ def page_blocks(page: str) -> list[Block]:
         tag = found[2].lower()
         if tag in HIDDEN and not found[1]:
             if not found[3].endswith("/"):
-                lowered = lowered or page.lower()
-                end = lowered.find(f"</{tag}", at)
-                at = len(page) if end < 0 else end
+                end = _end_of(tag).search(page, at)
+                at = end.start() if end else len(page)
             continue
         if not found[1]:
             tags.append(tag)
-        if tag in INLINE and not _is_named_aside(tag, found[3], True):
+        if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
+            elif tag == hint:
+                depth += -1 if found[1] else 1
+                hint = hint if depth else ""
+            elif not hint and not found[1] and tag not in EMPTY and _is_named_aside(tag, found[3], True):
+                hint, depth = tag, 1
             continue
-        if tag in INLINE and found[1]:
-            if all(s[0] != tag for s in stack):
-                continue
         close_block()
+        if found[1]:
+            hint = ""
         if tag in EMPTY or tag == "p" and not _is_named_aside(tag, found[3], True) and not found[1]:
             continue
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+            for depth_of in range(len(stack) - 1, 0, -1):
+                if stack[depth_of][0] == tag:
+                    del stack[depth_of:]
                     break
         elif not found[3].endswith("/"):
             _, aside, named, in_content = stack[-1]
@@ -132,7 +152,7 @@ def page_blocks(page: str) -> list[Block]:
             elif not hinted:  # a comment can be an article too, and says so
                 named = 0
             stack.append((tag, aside or _is_aside(tag, in_content), named, in_content or tag in CONTENT))
-    parts.append(page[at:])
+    add(page[at:])
     close_block()
     return blocks
 

@@ -17,8 +17,10 @@ SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Window hashes kept of a line. Near copies share nearly all windows, so hardly ever none of these.
+#: Window hashes kept of a line and of a text's own words; near copies share at least
+#: `NEAR_SHARE` of a text's.
 SAMPLE = 4
+NEAR_SHARE = 0.75
 
 
 def _with(value: Column, body) -> Column:
@@ -121,9 +123,11 @@ def frequent_lines(measures: DataFrame, occurrences: DataFrame, max_documents: i
 
     Near copies share most of their lines without any of them being boilerplate, so they
     count as one document. What tells documents apart is their own words, those outside the
-    lines that many texts hold; pages that differ there differ, however much boilerplate
-    they share. Texts whose own words share a sampled window are near copies, as are texts
-    with less than `min_own` of their words their own that share their rarest common line.
+    lines that many texts hold: each text is compared with the first holder of each of its
+    sampled windows, and is a near copy of one that shares `NEAR_SHARE` of the sample.
+    Pages that share less, such as a footer with a number in it, stay apart. A text with
+    less than `min_own` of its words its own is a near copy of those like it that share its
+    rarest common line.
     """
     texts = occurrences.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"))
     common = texts.filter(F.col("texts") > max_documents)
@@ -145,13 +149,15 @@ def frequent_lines(measures: DataFrame, occurrences: DataFrame, max_documents: i
         .select("host", "content", "common", marks.alias("marks"))
         .dropDuplicates(["host", "content"])
     )
-    each = marked.select("host", "content", F.explode("marks").alias("mark"))
-    shared = each.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    widest = F.max(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "mark")).alias("widest")
-    documents = each.join(shared, ["host", "mark"], "left").groupBy("host", "content").agg(widest)
+    each = marked.select("host", "content", "marks", F.explode("marks").alias("mark"))
+    first = F.min(F.struct("content", "marks")).alias("first")
+    shared = cut_lineage(each.groupBy("host", "mark").agg(first, F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    size = F.greatest(F.size("marks"), F.size("first.marks"))
+    near = F.size(F.array_intersect("marks", "first.marks")) >= NEAR_SHARE * size
+    copies = each.join(shared, ["host", "mark"]).filter(near).groupBy("host", "content").agg(F.min("first.content").alias("original"))
     return (
-        marked.join(documents, ["host", "content"])
-        .select("host", F.explode("common").alias("line"), "widest.mark")
+        marked.join(copies, ["host", "content"], "left")
+        .select("host", F.explode("common").alias("line"), F.coalesce("original", "content").alias("document"))
         .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("documents"))

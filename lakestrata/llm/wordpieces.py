@@ -11,10 +11,15 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from sys import getsizeof
 
 import tiktoken
 
-STORE_UNITS = 500_000
+STORE_BYTES = 128 << 20
+#: Longer units, as of scripts without spaces, hardly recur and are not remembered.
+LONGEST_UNIT = 256
+#: Bytes that a dictionary needs for an entry, besides its key and value.
+ENTRY_BYTES = 100
 ADJACENT_SPACE = re.compile(r"\s\s")
 SINGLE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 #: A word, punctuation behind it that may end a line, and a next word: three parts that
@@ -25,16 +30,23 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 class UnitStore(dict):
-    """Remembered results of `encode` by text unit."""
+    """Remembered results of `encode` by text unit, of `limit` bytes at most."""
 
-    def __init__(self, encode: Callable[[str], object], limit: int = STORE_UNITS):
+    def __init__(self, encode: Callable[[str], object], limit: int = STORE_BYTES, longest: int = LONGEST_UNIT):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit, self.longest, self.held = encode, limit, longest, 0
 
     def __missing__(self, unit: str) -> object:
-        if len(self) >= self.limit:
+        result = self.encode(unit)
+        if len(unit) > self.longest:
+            return result
+        parts = result if isinstance(result, tuple) else ()
+        size = getsizeof(unit) + getsizeof(result) + sum(map(getsizeof, parts)) + ENTRY_BYTES
+        if self.held + size > self.limit:
             self.clear()
-        result = self[unit] = self.encode(unit)
+            self.held = 0
+        self.held += size
+        self[unit] = result
         return result
 
 

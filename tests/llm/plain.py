@@ -76,3 +76,25 @@ def little_endian(ids):
 
 def crc_of_ids(ids):
     return zlib.crc32(little_endian(ids))
+
+
+def windows(words, size=3):
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))}
+
+
+def texts_left(rows, max_documents=20, min_left=0.3):
+    """Ids of (id, text, host) rows that stay when lines held by more than `max_documents`
+    different documents of a host go. Texts sharing most windows of their own words are one."""
+    kept = set()
+    for host in {r[2] for r in rows}:
+        lines = {i: [tuple(line.split()) for line in t.split("\n") if line.split()] for i, t, h in rows if h == host}
+        texts = Counter(line for held in lines.values() for line in set(held))
+        common = {line for line, n in texts.items() if n > max_documents}
+        own = [set().union(*(windows(x) for x in held if x not in common)) for held in lines.values()]
+        same = groups(own, lambda a, b: 2 * len(a & b) > len(a | b))
+        documents = {line: len({g for g, held in zip(same, lines.values()) if line in held}) for line in common}
+        for i, held in lines.items():
+            left = sum(len(x) for x in held if documents.get(x, 0) <= max_documents)
+            if left >= min_left * sum(map(len, held)):
+                kept.add(i)
+    return kept

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lakestrata.llm import byte_encoding
+from lakestrata.llm import byte_encoding, wordpieces
 from tests.llm.conftest import WORDS
 
 
@@ -28,7 +28,7 @@ def mixed_documents(spark, odd_documents):
 
 @pytest.mark.parametrize("chunk_chars, overlap", [(1 << 16, 1 << 10), (100, 40), (37, 9)])
 def test_ids_are_those_of_the_whole_text(mixed_documents, chunk_chars, overlap):
-    encoding = byte_encoding.rank_file_encoding(ranks())
+    encoding = byte_encoding.rank_file_encoding(ranks(), wordpieces.WORDS)
     expected = Counter((r.doc_id, tuple(encoding.encode_ordinary(r.text or "")), (r.text or "").encode()) for r in mixed_documents.collect())
     ids = byte_encoding.encode_texts(mixed_documents, ranks(), chunk_chars=chunk_chars, overlap=overlap)
     got = ids.withColumn("back", byte_encoding.token_bytes(F.col("ids"), ranks())).collect()

@@ -1,13 +1,14 @@
 """Operators over documents against plain versions, on odd rows."""
 
 import os
+import sys
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from lakestrata.llm import chunk_encoding, language, packing, quality, secrets, simhash, unigram
+from lakestrata.llm import chunk_encoding, language, packing, quality, secrets, simhash, unigram, wordpieces
 from tests.llm import plain
 
 
@@ -66,6 +67,19 @@ def test_pages_of_mostly_shared_text_are_depleted(spark):
     assert not any(notice in text for text in kept.values())
 
 
+@pytest.mark.parametrize("footer_words", [0, 12, 42])
+def test_numbered_footers_do_not_hide_shared_lines(spark, footer_words):
+    shared = "\n".join(" ".join(f"s{i}x{j}" for j in range(40)) for i in range(8))
+    footer = " ".join(f"foot{j}" for j in range(footer_words))
+    pages = [(i, " ".join(f"p{i}x{j}" for j in range(40)) + f"\n{shared}\n{footer} page {i}", "h") for i in range(60)]
+    text = [f"c{j}" for j in range(90)]
+    copies = [(100 + i, " ".join([*text[:i], f"new{i}", *text[i + 1 :]]) + "\nA line below them all", "g") for i in range(60)]
+    clean = [(200 + i, " ".join(f"q{i}x{j}" for j in range(60)) + "\nA line below them all", "h") for i in range(30)]
+    rows = pages + copies + clean
+    got = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).filter("kept").collect()
+    assert {r.doc_id for r in got} == plain.texts_left(rows) == {r[0] for r in copies + clean}
+
+
 def test_edited_copies_are_not_depleted(spark):
     lines = [[f"a{i}x{j}" for j in range(70)] for i in range(2)]
     rows = []
@@ -195,3 +209,12 @@ def test_empty_tables(odd_documents):
     assert quality.keep_good_documents(none).count() == 0
     assert secrets.mask_secrets(none).count() == 0
     assert packing.pack_documents(none, tokenizer("byte_bpe_50k.json")).count() == 0
+
+
+def test_remembered_units_stay_within_their_bytes():
+    store = wordpieces.UnitStore(lambda unit: (unit.encode(), b""), limit=50_000)
+    for i in range(3000):
+        unit = "\u65e5\u672c" * (i % 200) + str(i)
+        assert store[unit] == (unit.encode(), b"")
+        held = sum(sys.getsizeof(k) + sys.getsizeof(v) + sum(map(sys.getsizeof, v)) for k, v in store.items())
+        assert held <= 50_000 and max(map(len, store), default=0) <= wordpieces.LONGEST_UNIT

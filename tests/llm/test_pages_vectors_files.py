@@ -40,6 +40,31 @@ def test_long_attribute_values_stay_in_their_tag():
     assert main_text.main_text('<p><a href="x"">one</a> two</p><p class="y">three</p>') == "one two\nthree"
 
 
+def test_elements_within_a_line_keep_their_words():
+    for inline in ("<a class='related' href=x>", "<span class='share'>", "<b class='notice'>"):
+        tag = inline[1 : inline.find(" ")]
+        page = f"<article><p>Intro.</p><p>See {inline}the note</{tag}> now.</p><p>Rest {inline}of it.</p><p>End.</p></article>"
+        assert main_text.main_text(page) == "Intro.\nSee the note now.\nRest of it.\nEnd."
+    assert main_text.main_text("<p>" + "word " * 30 + "</p><p><span class='ad'>Buy <span>now</span></span></p><p>End.</p>").endswith("word\nEnd.")
+
+
+def test_scripts_end_where_the_page_says():
+    assert main_text.main_text("<p>\u0130\u0130\u0130 one</p><SCRIPT>if (a) b</Script><p>two</p>") == "\u0130\u0130\u0130 one\ntwo"
+
+
+def test_best_region_against_all_regions():
+    rng = np.random.default_rng(6)
+    weights = main_text.Weights({"p": 1.0, "li": -0.7}, {"div": 2.5, "td": 0.4})
+    for _ in range(300):
+        blocks = [
+            main_text.Block(" ".join("w" * rng.integers(1, 6)), str(rng.choice(["p", "li"])), bool(rng.random() < 0.2), 0, False, [str(t) for t in rng.choice(["div", "td"], rng.integers(0, 3))])
+            for _ in range(rng.integers(1, 9))
+        ]
+        scores = [weights.score(b) for b in blocks]
+        every = [scores[i][1] + sum(map(sum, scores[i + 1 : j])) for i in range(len(blocks)) for j in range(i + 1, len(blocks) + 1)]
+        assert math.isclose(main_text.best_region(blocks, weights, 0)[0], max(0.0, *every), abs_tol=1e-9)
+
+
 def test_weights_from_labelled_pages(spark):
     pages = spark.createDataFrame([(f"<div>menu words here</div><article><h2>Head</h2><p>text {i}</p></article>",) for i in range(20)], "html string")
     weights = main_text.fit_weights(pages)
@@ -88,6 +113,13 @@ def test_licence_texts_and_headers(spark):
     assert {r.path: r.licence for r in got} == {path: name for path, _, name in rows}
 
 
+def test_source_files_are_no_licence_files(spark):
+    notice = "# Released under the MIT License."
+    rows = [("r/LICENSE", "Licensed under the Apache License, Version 2.0."), ("r/a/license_check.py", notice), ("r/a/x.py", "x = 1"), ("r/b/LICENSE-MIT.txt", notice), ("r/b/x.py", "x = 1")]
+    got = {r.path: r.licence for r in licenses.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert (got["r/a/x.py"], got["r/b/x.py"]) == ("Apache-2.0", "MIT")
+
+
 def test_file_licences(spark):
     rows = [
         ("r/LICENSE", "Licensed under the Apache License, Version 2.0."),
