@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestrata.functions.keys import crm_customer_key, surrogate_key
+from lakestrata.operators.asof import with_latest_version
 
 UNKNOWN_KEY = -1
 UNKNOWN_TEXT = "n/a"
@@ -150,7 +151,7 @@ class DimensionLookup:
 
     `on` maps fact columns to the dimension's business key columns. For a dimension with
     several versions per business key, `at` names the fact column whose time must lie in
-    the version's [valid_from, valid_to); a NULL end is open.
+    the version's [valid_from, valid_to); a NULL end is open. Such versions must not overlap.
     """
 
     dimension: DataFrame
@@ -164,24 +165,29 @@ class DimensionLookup:
 def build_fact(rows: DataFrame, lookups: Sequence[DimensionLookup]) -> DataFrame:
     """`rows` with the surrogate key of each looked-up dimension; unresolved keys are -1.
 
-    Left joins against members that are unique per business key (and time) keep the row
-    count. Skewed members (one account can hold a large share of lines) are split by
-    adaptive execution's skew-join handling, or avoided entirely when the dimension is
-    small enough to broadcast, which Spark decides from its measured size.
+    Left joins against members that are unique per business key keep the row count. Skewed
+    members (one account can hold a large share of lines) are split by adaptive execution's
+    skew-join handling, or avoided entirely when the dimension is small enough to broadcast,
+    which Spark decides from its measured size. Dated versions are found without a join of
+    all versions with all rows of a key (`with_latest_version`).
     """
+    unknown = F.lit(UNKNOWN_KEY).cast("bigint")
     for look in lookups:
-        fields = [*look.on.values(), *([look.valid_from, look.valid_to] if look.at else [])]
+        if look.at:
+            start, end = F.col(look.valid_from), F.col(look.valid_to)
+            lasting = look.dimension.filter(start.isNull() | end.isNull() | (end > start))
+            dated = with_latest_version(rows, lasting, look.on, look.at, look.valid_from, [look.key, look.valid_to], "__found")
+            until = F.col("__found")[look.valid_to]
+            holds = F.col("__found").isNotNull() & (until.isNull() | (F.col(look.at) < until))
+            rows = dated.select(*rows.columns, F.when(holds, F.col("__found")[look.key]).otherwise(unknown).alias(look.key))
+            continue
         members = look.dimension.dropna(subset=list(look.on.values())).select(
-            *[F.col(c).alias(f"__{c}") for c in fields], F.col(look.key).alias("__key")
+            *[F.col(c).alias(f"__{c}") for c in look.on.values()], F.col(look.key).alias("__key")
         )
         found = F.lit(True)
         for ours, theirs in look.on.items():
             found = found & (F.col(ours) == F.col(f"__{theirs}"))
-        if look.at:
-            start, end = F.col(f"__{look.valid_from}"), F.col(f"__{look.valid_to}")
-            found = found & (start.isNull() | (F.col(look.at) >= start)) & (end.isNull() | (F.col(look.at) < end))
-        key = F.coalesce("__key", F.lit(UNKNOWN_KEY).cast("bigint")).alias(look.key)
-        rows = rows.join(members, found, "left").select(*rows.columns, key)
+        rows = rows.join(members, found, "left").select(*rows.columns, F.coalesce("__key", unknown).alias(look.key))
     return rows
 
 

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestrata.functions.dates import utc_date
 from lakestrata.functions.keys import crm_customer_key, erp_location_key, erp_reference_key
 from lakestrata.functions.text import strip_spaces
 from lakestrata.operators import audit as A
@@ -24,16 +25,22 @@ from lakestrata.operators import reports as RP
 from lakestrata.operators import rules as R
 from lakestrata.operators import sketches as SK
 from lakestrata.operators import star as ST
+from lakestrata.plans import incremental as I
 from lakestrata.plans import warehouse as W
 from lakestrata.plans.refine import CLEANSING, TableSpec, default_registry, plan_table
 from lakestrata.plans.silver import refined
 from lakestrata.session import source_table, warehouse_layers
 from lakestrata.sources.catalog import Layers, append_table, create_layers, create_table, replace_table
+from lakestrata.sources.versions import write_buckets
 
 # Instant separating the old and new customer snapshots compared by `detect_changes`.
 SNAPSHOT_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 # Instant at which `point_in_time_customers` reconstructs the customer table.
 POINT_IN_TIME = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
+# From this instant on `merge_changes_bucketed` merges the changes of each arrival day by themselves.
+DAILY_MERGES_FROM = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+# From this instant on `incremental_warehouse_run` makes one run per quarter.
+QUARTERLY_RUNS_FROM = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -337,6 +344,62 @@ def merge_changes(spark: SparkSession, d: str) -> DataFrame:
     return C.merged_table(spark.table(name))
 
 
+def merge_changes_bucketed(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the change feed day by day into customers stored in buckets of their ids.
+
+    `rewritten_on` is the last day whose changes touched a customer's bucket.
+    """
+    layers = _layers(spark, "merge-buckets")
+    name, feed = f"{layers.silver}.cust_info_buckets", _t(spark, d, "cust_updates")
+    never = F.lit(None).cast("date")
+    start = C.initial_state(_t(spark, d, "cust_info")).withColumn("rewritten_on", never)
+    write_buckets(start, name, layers, I.key_suffix())
+    first = F.col("arrived_at") < F.lit(DAILY_MERGES_FROM)
+    I.merge_into_buckets(spark, name, layers, C.normalize_feed(feed.filter(first)), {"rewritten_on": never})
+    daily = feed.filter(~first)
+    for day in sorted(r.day for r in daily.select(utc_date("arrived_at").alias("day")).distinct().collect()):
+        opened = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        arrived = (F.col("arrived_at") >= F.lit(opened)) & (F.col("arrived_at") < F.lit(opened + dt.timedelta(days=1)))
+        I.merge_into_buckets(spark, name, layers, C.normalize_feed(daily.filter(arrived)), {"rewritten_on": F.lit(day)})
+    live = spark.table(name).filter(~F.col("is_deleted"))
+    return live.select("cst_id", *C.ATTRIBUTES, "last_change_id", I.key_suffix().alias("bucket"), "rewritten_on")
+
+
+def incremental_warehouse_run(spark: SparkSession, d: str) -> DataFrame:
+    """Load landed sales and customer changes run by run as they arrived; then report lines
+    and revenue per month and gender from gold."""
+    layers = _layers(spark, "incremental")
+    lines, feed = _t(spark, d, "landing_lines"), _t(spark, d, "cust_updates")
+    I.start_customers(spark, _t(spark, d, "cust_info"), layers)
+    arrivals = lines.select("arrived_at").unionByName(feed.select("arrived_at"))
+    quarter = F.trunc(utc_date("arrived_at"), "quarter").alias("quarter")
+    later = arrivals.filter(F.col("arrived_at") >= F.lit(QUARTERLY_RUNS_FROM)).select(quarter).distinct().collect()
+    opened = [dt.datetime.combine(r.quarter, dt.time(), dt.timezone.utc) for r in sorted(later)]
+    edges = [dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc), *opened, dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)]
+    for run, (start, end) in enumerate(zip(edges, edges[1:])):
+        arrived = (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
+        I.warehouse_run(spark, layers, run, lines.filter(arrived), C.normalize_feed(feed.filter(arrived)))
+    return I.sales_by_month_and_gender(spark, layers)
+
+
+def dim_customers_history(spark: SparkSession, d: str) -> DataFrame:
+    """The customer dimension as type 2 history, with the sales lines of each version.
+
+    A line belongs to the version that held at the end of its order date.
+    """
+    layers = _layers(spark, "customer-versions")
+    versions = ST.build_dimension(C.version_history(_feed(spark, d)), ["cst_id", "change_id"], "customer_key")
+    dimension = _write(versions, f"{layers.gold}.dim_customers_history", layers)
+    end_of_day = F.timestamp_micros((F.unix_date("order_date") + 1).cast("bigint") * 86_400_000_000 - 1)
+    lines = ST.sales_lines(_silver(spark, d, "sales_details")).withColumn("ordered_by", end_of_day)
+    lookup = ST.DimensionLookup(dimension, "customer_key", {"cst_id": "cst_id"}, at="ordered_by")
+    fact = _write(ST.build_fact(lines, [lookup]).drop("ordered_by"), f"{layers.gold}.fact_sales_history", layers)
+    sold = fact.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n"), F.sum("sales_amount").alias("amount"))
+    return dimension.join(sold, "customer_key", "left").select(
+        *dimension.columns, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for c, name in (("n", "order_lines"), ("amount", "sales_amount"))]
+    )
+
+
 def version_history(spark: SparkSession, d: str) -> DataFrame:
     return C.version_history(_feed(spark, d))
 
