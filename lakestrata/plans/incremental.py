@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.functions.dates import month_start
-from lakestrata.functions.text import strip_whitespace
+from lakestrata.functions.text import strip_spaces
 from lakestrata.operators import changes as C
 from lakestrata.operators.audit import AUDIT_SCHEMA, FAILED, SUCCESS, AuditLog
 from lakestrata.operators.landing import DELIVERY
 from lakestrata.operators.rules import map_gender, map_marital_status
 from lakestrata.operators.star import sales_lines
-from lakestrata.sources.catalog import Layers, table_exists
-from lakestrata.sources.versions import RUN, Buckets, append_run, bucket_code, finished_run, open_buckets, write_buckets
+from lakestrata.sources.catalog import Layers
+from lakestrata.sources.versions import RUN, Buckets, append_run, bucket_code, finished_run, is_stored, open_buckets, write_buckets
 from lakestrata.streaming.files import fields_by_position, typed_sales
 
 FILES, SALES, CUSTOMERS, DIMENSION, FACT = "loaded_sales_files", "sales_lines", "customers", "dim_customers", "fact_sales_monthly"
@@ -56,22 +56,22 @@ def merge_into_buckets(
     return write_buckets(merged.withColumns(extra or {}), name, layers, key_suffix(), touched, current), touched
 
 
-def new_deliveries(spark: SparkSession, name: str, lines: DataFrame) -> DataFrame:
+def new_deliveries(spark: SparkSession, name: str, layers: Layers, lines: DataFrame) -> DataFrame:
     """The first delivery (file_path, arrived_at) of each path that no earlier run took."""
     found = lines.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
-    return found.join(spark.table(name), "file_path", "left_anti") if table_exists(spark, name) else found
+    return found.join(spark.table(name), "file_path", "left_anti") if is_stored(spark, name, layers) else found
 
 
 def customer_dimension(state: DataFrame) -> DataFrame:
     """Living customers of a merge state, with codes standardised as in the silver customers."""
-    codes = {c: strip_whitespace(c) for c in ("cst_gender", "cst_marital_status")}
+    codes = {c: strip_spaces(c) for c in ("cst_gender", "cst_marital_status")}
     return map_marital_status(map_gender(C.merged_table(state).withColumns(codes)))
 
 
 def start_customers(spark: SparkSession, customers: DataFrame, layers: Layers) -> None:
     """Store the customer master's state before any change, unless a run did already."""
     name = f"{layers.silver}.{CUSTOMERS}"
-    if not table_exists(spark, name):
+    if not is_stored(spark, name, layers):
         write_buckets(C.initial_state(customers), name, layers, key_suffix())
 
 
@@ -86,7 +86,7 @@ def warehouse_run(spark: SparkSession, layers: Layers, run: int, lines: DataFram
     """
     files, sales = f"{layers.silver}.{FILES}", f"{layers.silver}.{SALES}"
     customers, dimension, fact = f"{layers.silver}.{CUSTOMERS}", f"{layers.gold}.{DIMENSION}", f"{layers.gold}.{FACT}"
-    repeated = finished_run(spark, files) >= run
+    repeated = finished_run(spark, files, layers) >= run
     merged: list = []
 
     def load_sales() -> int | None:
@@ -102,7 +102,7 @@ def warehouse_run(spark: SparkSession, layers: Layers, run: int, lines: DataFram
 
     def renew_dimension() -> int:
         state, touched = merged
-        current = open_buckets(spark, dimension, layers) if table_exists(spark, dimension) else None
+        current = open_buckets(spark, dimension, layers) if is_stored(spark, dimension, layers) else None
         if current and not touched:
             return 0
         new = customer_dimension(state.read(touched if current else state.folders))
@@ -113,7 +113,7 @@ def warehouse_run(spark: SparkSession, layers: Layers, run: int, lines: DataFram
         rows = sales_lines(new).withColumn("order_month", month_start("order_date"))
         return append_run(rows, fact, layers, run, ["order_month"])
 
-    append_run(new_deliveries(spark, files, lines), files, layers, run)
+    append_run(new_deliveries(spark, files, layers, lines), files, layers, run)
     steps: list[tuple[str, Callable[[], int | None]]] = [
         (sales, load_sales), (fact, extend_fact), (customers, merge_customers), (dimension, renew_dimension)
     ]

@@ -17,6 +17,7 @@ from lakestrata.functions.dates import utc_date
 from lakestrata.functions.keys import crm_customer_key, erp_location_key, erp_reference_key
 from lakestrata.functions.text import strip_spaces
 from lakestrata.operators import audit as A
+from lakestrata.operators import baskets as B
 from lakestrata.operators import changes as C
 from lakestrata.operators import landing as L
 from lakestrata.operators import matching as M
@@ -218,6 +219,13 @@ def top_products_per_category(spark: SparkSession, d: str) -> DataFrame:
     return RP.top_products_per_category(fact, dp)
 
 
+def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance they meet."""
+    sales = _t(spark, d, "sales_details").select(strip_spaces("sls_ord_num").alias("order"), strip_spaces("sls_prd_key").alias("product"))
+    names = ["prd_code_a", "prd_code_b", "orders_together", "orders_a", "orders_b", "lift"]
+    return B.items_together(sales, "order", "product").toDF(*names)
+
+
 def drill_across(spark: SparkSession, d: str) -> DataFrame:
     fact, dc, _ = star_frames(spark, d)
     return RP.drill_across(fact, dc, _t(spark, d, "cust_updates"))
@@ -447,6 +455,12 @@ def load_freshness(spark: SparkSession, d: str) -> DataFrame:
     return A.load_freshness(_t(spark, d, "audit_history"))
 
 
+def load_status_history(spark: SparkSession, d: str) -> DataFrame:
+    """Per table, the periods in which its loads kept succeeding or kept failing."""
+    records = _t(spark, d, "audit_history").dropDuplicates().dropna(subset=["load_end_time", "load_status"])
+    return C.value_periods(records, ["table_name"], ["load_end_time", "batch_id"], ["load_status"], count="loads")
+
+
 def audit_summary(spark: SparkSession, d: str) -> DataFrame:
     return A.audit_summary(_t(spark, d, "audit_history"))
 

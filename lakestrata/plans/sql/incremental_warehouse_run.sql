@@ -12,7 +12,7 @@ start AS (
       cst_gender DESC NULLS LAST, cst_create_date DESC NULLS LAST, cst_id DESC NULLS LAST) = 1),
 latest AS (SELECT * FROM feed QUALIFY row_number() OVER (PARTITION BY cst_id ORDER BY changed_at DESC, change_id DESC) = 1),
 customers AS (
-  SELECT cst_id, CASE lower(regexp_replace(cst_gender, '^\s+|\s+$', '', 'g')) WHEN 'm' THEN 'Male' WHEN 'male' THEN 'Male'
+  SELECT cst_id, CASE lower(trim(cst_gender, ' ')) WHEN 'm' THEN 'Male' WHEN 'male' THEN 'Male'
          WHEN 'f' THEN 'Female' WHEN 'female' THEN 'Female' ELSE 'N/A' END AS gender
   FROM (SELECT cst_id, cst_gender FROM latest WHERE op <> 'D'
         UNION ALL SELECT * FROM start WHERE cst_id NOT IN (SELECT cst_id FROM latest))),

@@ -17,7 +17,7 @@ from lakestrata.functions.text import SIGNED_INTEGER, parse_integer
 from lakestrata.operators import star
 from lakestrata.operators.audit import AUDIT_SCHEMA, AuditLog
 from lakestrata.plans.ingest import IngestRun, SourceFile, ingest_sources
-from lakestrata.plans.refine import Refiner
+from lakestrata.plans.refine import Gate, Refiner
 from lakestrata.plans.silver import silver_config, silver_registry
 from lakestrata.sources.catalog import Layers, create_layers, replace_table
 
@@ -31,6 +31,17 @@ def setup_layers(spark: SparkSession, layers: Layers) -> DataFrame:
     return dbs
 
 
+#: What each silver table must meet before readers see a new version.
+SILVER_GATES = {
+    "cust_info": Gate("cst_create_date IS NOT NULL", 0.05),
+    "prd_info": Gate("prd_cost IS NOT NULL", 0.05),
+    "sales_details": Gate("sls_order_dt IS NOT NULL", 0.05),
+    "cust_az12": Gate("birth_date IS NOT NULL", 0.05),
+    "loc_a101": Gate("country IS NOT NULL", 0.05),
+    "px_cat_g1v2": Gate("maintenance IS NOT NULL", 0.05),
+}
+
+
 def refiner(spark: SparkSession, layers: Layers, tables: Sequence[str] | None = None) -> Refiner:
     return Refiner(spark, silver_config(layers, list(tables) if tables else None), layers, silver_registry())
 

@@ -15,10 +15,10 @@ never a mix. Appends (the audit table, append-only bronze) go to real Parquet ta
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,6 +97,30 @@ def _split(name: str) -> tuple[str, str]:
     return db, table
 
 
+def write_version(
+    df: DataFrame, name: str, layers: Layers, partition_by: Sequence[str] | None = None, measures: Mapping[str, Column] | None = None
+) -> tuple[str, dict[str, int]]:
+    """Write `df` as a new version of table `name` that readers do not see yet.
+
+    Returns its folder and `measures`, aggregates taken on the write itself (no second scan).
+    """
+    db, table = _split(name)
+    path = f"{layers.location(db, table)}/v-{uuid.uuid4().hex}"
+    obs = Observation(f"measures_{uuid.uuid4().hex}")
+    if measures:
+        df = df.observe(obs, *[column.alias(measure) for measure, column in measures.items()])
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path, dict(obs.get) if measures else {}
+
+
+def publish_version(spark: SparkSession, name: str, path: str) -> None:
+    """Let readers of table `name` see the version in folder `path`, in one step."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM parquet.`{path}`")
+
+
 def replace_table(
     df: DataFrame,
     name: str,
@@ -106,24 +130,12 @@ def replace_table(
 ) -> tuple[str, int | None]:
     """Replace table `name` (rows and schema) with `df` in one step.
 
-    Writes `df` as Parquet to a fresh version folder, then repoints the catalog view.
-    With `count_rows`, the rows written are counted on the write itself (no second
-    scan) and returned. Returns (version folder, rows or None).
+    With `count_rows`, the rows written are counted on the write. Returns (version folder,
+    rows or None).
     """
-    db, table = _split(name)
-    path = f"{layers.location(db, table)}/v-{uuid.uuid4().hex}"
-    obs = None
-    if count_rows:
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark = df.sparkSession
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM parquet.`{path}`")
-    rows = int(obs.get["rows"]) if obs is not None else None
-    return path, rows
+    path, found = write_version(df, name, layers, partition_by, {"rows": F.count(F.lit(1))} if count_rows else None)
+    publish_version(df.sparkSession, name, path)
+    return path, found.get("rows")
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, layers: Layers) -> None:

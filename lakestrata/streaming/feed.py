@@ -48,7 +48,8 @@ def dedupe_change_feed(
 
     def append_new(batch: DataFrame, epoch: int) -> None:
         fresh = batch.dropDuplicates(["change_id"]).withColumn("arrival_month", month_start(utc_date("arrived_at")))
-        held = batch.sparkSession.read.schema(dated).parquet(out_path).select("arrival_month", "change_id")
+        months = [r.arrival_month for r in fresh.select("arrival_month").distinct().collect()]
+        held = batch.sparkSession.read.schema(dated).parquet(out_path).filter(F.col("arrival_month").isin(months)).select("arrival_month", "change_id")
         same = [fresh[c].eqNullSafe(held[c]) for c in ("arrival_month", "change_id")]
         fresh.join(held, same, "left_anti").write.mode("append").partitionBy("arrival_month").parquet(out_path)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from lakestrata.operators import rules as R
+from lakestrata.operators.quality import quarantine_rows
 from lakestrata.plans import jobs
 from lakestrata.session import source_table
 
@@ -48,3 +49,23 @@ def test_no_python_evaluation_in_built_in_jobs(spark, sf_small):
                 jobs.profile_columns, jobs.quality_report):
         plan = _optimized(spark, job(spark, sf_small))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_lines_of_a_busy_customer_are_split_over_tasks(spark):
+    lines = spark.range(0, 60_000, 1, 6).selectExpr(
+        "CAST(id AS INT) o", "'AB-1' sls_prd_key", "IF(id % 2 = 0, '10000', CAST(id AS STRING)) sls_cust_id",
+        "'20240101' sls_order_dt", "'20240102' sls_ship_dt", "'2' sls_sales", "'1' sls_quantity", "'2' sls_price")
+    customers = spark.range(60_000).selectExpr("CAST(id AS STRING) cst_id")
+    products = spark.createDataFrame([("XX-YY-AB-1",)], "prd_key string")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        marked = quarantine_rows(lines, customers, products)
+        assert marked.groupBy("status").count().collect()[0]["count"] == 60_000
+        marked.collect()
+        assert "skew=true" in _plan(marked)
+    finally:
+        for k in small:
+            spark.conf.unset(k)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakestrata.operators import rules as R
 from lakestrata.operators.audit import AuditLog
 from lakestrata.plans.refine import (
+    Gate,
     CLEANSING,
     ENRICHMENT,
     STANDARDISATION,
@@ -119,3 +120,19 @@ def test_a_rule_that_fails_on_data_is_named_with_its_stage(spark, tmp_root):
     assert result is None and record["load_status"] == "FAILED"
     assert "strict_ids (standardisation_rules)" in record["error_message"] and "no id" in record["error_message"]
     assert not spark.catalog.tableExists(f"{layers.silver}.strict")
+
+
+def test_a_refused_table_keeps_its_previous_contents(spark, tmp_root):
+    layers = _bronze(spark, tmp_root, ROWS)
+    ref = Refiner(spark, silver_config(layers, ["cust_info"]), layers, silver_registry())
+    ref.run("cust_info")
+    before = spark.table(f"{layers.silver}.cust_info").collect()
+    changed = [tuple(None if c == "cst_gender" else r[c] for c in r.asDict()) for r in spark.table(f"{layers.bronze}.cust_info").collect()]
+    replace_table(spark.createDataFrame(changed, spark.table(f"{layers.bronze}.cust_info").schema), f"{layers.bronze}.cust_info", layers)
+    for share, published in ((0.49, False), (0.5, True)):
+        ids = sorted(r.cst_id for r in before)
+        got = ref.run_gated({"cust_info": Gate(f"nullif(cst_id, '{ids[0]}') > ''", share)}).collect()
+        assert [tuple(r) for r in got] == [(f"{layers.silver}.cust_info", 2, 1, published)]
+        assert (spark.table(f"{layers.silver}.cust_info").collect() == before) == (not published)
+    audit = AuditLog(spark, layers).records().filter("error_message LIKE 'not published%'").collect()
+    assert len(audit) == 1 and "1 of 2 rows fail the check" in audit[0].error_message

@@ -28,7 +28,7 @@ def layers(spark, tmp_root, request):
 def test_runs_are_added_once(spark, layers):
     name = f"{layers.gold}.facts"
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "n int, part string")
-    assert finished_run(spark, name) == -1
+    assert finished_run(spark, name, layers) == -1
     assert append_run(rows, name, layers, 0, ["part"]) == 3
     before = set(spark.table(name).inputFiles())
     assert append_run(rows, name, layers, 0, ["part"]) is None
@@ -36,8 +36,10 @@ def test_runs_are_added_once(spark, layers):
     broken = rows.withColumn("n", F.when(F.col("n") == 2, F.raise_error(F.lit("bad row"))).otherwise(F.col("n")).cast("int"))
     with pytest.raises(Exception, match="bad row"):
         append_run(broken, name, layers, 1, ["part"])
-    assert (finished_run(spark, name), spark.table(name).count()) == (0, 3)
+    assert (finished_run(spark, name, layers), spark.table(name).count()) == (0, 3)
     assert append_run(rows.filter("n < 3"), name, layers, 1, ["part"]) == 2
+    elsewhere = Layers(root=f"{layers.root}-2", gold=layers.gold)
+    assert finished_run(spark, name, elsewhere) == -1
     assert spark.table(name).count() == 5 and before <= set(spark.table(name).inputFiles())
     one = spark.table(name).filter("part = 'b'")
     assert one.count() == 2
@@ -111,7 +113,7 @@ def test_repeated_and_killed_runs_equal_one_run(spark, layers, tmp_root, monkeyp
         [("10", "CU1", "a", "b", "M", "f", "2020-01-01"), ("12", "CU2", "c", "d", "S", "M", "2020-01-01")],
         "cst_id string, cst_key string, first_name string, last_name string, cst_marital_status string, cst_gender string, cst_create_date string",
     )
-    changes = [(1, "11", "I", "n", None, None, " male\t", None, t(0), t(1)), (2, "10", "U", "a", None, None, "M", None, t(5), t(6)), (3, "12", "D", None, None, None, None, None, t(5), t(6))]
+    changes = [(1, "11", "I", "n", None, None, " male ", None, t(0), t(1)), (2, "10", "U", "a", None, None, "M", None, t(5), t(6)), (3, "12", "D", None, None, None, None, None, t(5), t(6))]
     feeds = [spark.createDataFrame(changes[:1], FEED), spark.createDataFrame(changes[1:], FEED)]
     drops = [landed(spark, ("a.csv", 0, FILE_A)), landed(spark, ("a.csv", 3, FILE_A), ("b.csv", 4, FILE_B), ("c.csv", 4, FILE_C))]
 
