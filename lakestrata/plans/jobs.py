@@ -27,6 +27,7 @@ from lakestrata.operators import rules as R
 from lakestrata.operators import sketches as SK
 from lakestrata.operators import star as ST
 from lakestrata.plans import incremental as I
+from lakestrata.plans import stars as SB
 from lakestrata.plans import warehouse as W
 from lakestrata.plans.refine import CLEANSING, TableSpec, default_registry, plan_table
 from lakestrata.plans.silver import refined
@@ -219,6 +220,50 @@ def top_products_per_category(spark: SparkSession, d: str) -> DataFrame:
     return RP.top_products_per_category(fact, dp)
 
 
+def _no_amount(column: str) -> str:
+    """SQL condition: the column is no finite number above 0."""
+    return f"NOT coalesce({column} > 0 AND {column} < double('Infinity'), false)"
+
+
+#: Order lines by customer and part.
+ORDER_STAR = SB.Star(
+    dimensions=[
+        SB.Dimension(
+            "buyer",
+            SB.Source("customer", [SB.Lookup("nation", {"c_nationkey": "n_nationkey"}, ["n_name", "n_regionkey"]), SB.Lookup("region", {"n_regionkey": "r_regionkey"}, ["r_name"])]),
+            key=["c_custkey"],
+            columns=["c_name", "n_name", "r_name"],
+        ),
+        SB.Dimension("part", SB.Source("part"), key=["p_partkey"], columns=["p_name", "p_brand"]),
+    ],
+    fact=SB.Fact(
+        "order_lines",
+        SB.Source("lineitem", [SB.Lookup("orders", {"l_orderkey": "o_orderkey"}, ["o_custkey", "o_orderdate"])]),
+        dimensions={"buyer": ["o_custkey"], "part": ["l_partkey"]},
+        columns=["l_orderkey", "o_orderdate", "l_quantity", "l_extendedprice"],
+        checks={"bad_quantity": _no_amount("l_quantity"), "bad_price": _no_amount("l_extendedprice")},
+    ),
+)
+
+
+def star_schema_from_config(spark: SparkSession, d: str) -> DataFrame:
+    """Build the star of order lines from its description; report it by region, brand and year."""
+    layers = _layers(spark, "order-star")
+    tables = {name: _t(spark, d, name) for name in ("lineitem", "orders", "customer", "part", "nation", "region")}
+    star = SB.build_star(ORDER_STAR, tables, layers)
+    per = star["order_lines"].groupBy("buyer_key", "part_key", F.year("o_orderdate").alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("l_quantity").alias("quantity"), F.sum("l_extendedprice").alias("amount")
+    )
+    regions = star["buyer"].filter(F.col("buyer_key") != ST.UNKNOWN_KEY).select("buyer_key", F.col("r_name").alias("region"))
+    brands = star["part"].filter(F.col("part_key") != ST.UNKNOWN_KEY).select("part_key", F.col("p_brand").alias("brand"))
+    return (
+        per.join(regions, "buyer_key", "left")
+        .join(brands, "part_key", "left")
+        .groupBy("region", "brand", "year")
+        .agg(*[F.sum(c).cast(kind).alias(c) for c, kind in (("lines", "bigint"), ("quantity", "double"), ("amount", "double"))])
+    )
+
+
 def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
     """Pairs of products in the same order, and how much more often than by chance they meet."""
     sales = _t(spark, d, "sales_details").select(strip_spaces("sls_ord_num").alias("order"), strip_spaces("sls_prd_key").alias("product"))

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "cust_info", "prd_info", "sales_details", "cust_az12", "loc_a101", "px_cat_g1v2",
     "cust_updates", "landing_lines", "audit_history",
+    "lineitem", "orders", "customer", "part", "nation", "region",
 ]
 
 
