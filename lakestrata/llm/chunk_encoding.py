@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakestrata.llm.wordpieces import UnitStore, symbol_bytes
+from lakestrata.llm.wordpieces import STORE_SIZE, UnitStore, symbol_bytes
 
 WINDOW_DOUBLINGS = 4
 MEAN_CHUNK_BYTES = 512
@@ -62,7 +62,7 @@ class ChunkEncoder:
         self.symbols = {byte: symbol for symbol, byte in symbol_bytes().items()}
         self.plain = all(self._same(w) for w in ("the", "élève", "straße", "слово"))
         self.words = UnitStore(self._word)
-        self.chunks = UnitStore(self._chunk, longest=LONGEST_CHUNK)
+        self.chunks = UnitStore(self._chunk, STORE_SIZE, LONGEST_CHUNK)
 
     def _same(self, word: str) -> bool:
         """Whether a lower-case word reaches the model as its UTF-8 bytes, unchanged."""

@@ -11,15 +11,15 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from sys import getsizeof
 
 import tiktoken
 
-STORE_BYTES = 128 << 20
+#: Sizes are characters, plus `ENTRY_SIZE` for each unit. One takes 25 bytes at most, with
+#: the unit's ids, so a full store stays under 400 MB.
+STORE_SIZE = 16_000_000
+ENTRY_SIZE = 12
 #: Longer units, as of scripts without spaces, hardly recur and are not remembered.
 LONGEST_UNIT = 256
-#: Bytes that a dictionary needs for an entry, besides its key and value.
-ENTRY_BYTES = 100
 ADJACENT_SPACE = re.compile(r"\s\s")
 SINGLE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 #: A word, punctuation behind it that may end a line, and a next word: three parts that
@@ -30,23 +30,21 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 class UnitStore(dict):
-    """Remembered results of `encode` by text unit, of `limit` bytes at most."""
+    """Remembered results of `encode` by text unit, up to a total size."""
 
-    def __init__(self, encode: Callable[[str], object], limit: int = STORE_BYTES, longest: int = LONGEST_UNIT):
+    def __init__(self, encode: Callable[[str], object], limit: int = STORE_SIZE, longest: int = LONGEST_UNIT):
         super().__init__()
-        self.encode, self.limit, self.longest, self.held = encode, limit, longest, 0
+        self.encode, self.limit, self.longest, self.room = encode, limit, longest, limit
 
     def __missing__(self, unit: str) -> object:
         result = self.encode(unit)
-        if len(unit) > self.longest:
-            return result
-        parts = result if isinstance(result, tuple) else ()
-        size = getsizeof(unit) + getsizeof(result) + sum(map(getsizeof, parts)) + ENTRY_BYTES
-        if self.held + size > self.limit:
-            self.clear()
-            self.held = 0
-        self.held += size
-        self[unit] = result
+        size = len(unit)
+        if size <= self.longest:
+            self.room -= size + ENTRY_SIZE
+            if self.room < 0:
+                self.clear()
+                self.room = self.limit - size - ENTRY_SIZE
+            self[unit] = result
         return result
 
 

@@ -211,10 +211,10 @@ def test_empty_tables(odd_documents):
     assert packing.pack_documents(none, tokenizer("byte_bpe_50k.json")).count() == 0
 
 
-def test_remembered_units_stay_within_their_bytes():
-    store = wordpieces.UnitStore(lambda unit: (unit.encode(), b""), limit=50_000)
+def test_remembered_units_stay_within_their_size():
+    store = wordpieces.UnitStore(lambda unit: unit.encode() * 4, limit=5000)
     for i in range(3000):
         unit = "\u65e5\u672c" * (i % 200) + str(i)
-        assert store[unit] == (unit.encode(), b"")
-        held = sum(sys.getsizeof(k) + sys.getsizeof(v) + sum(map(sys.getsizeof, v)) for k, v in store.items())
-        assert held <= 50_000 and max(map(len, store), default=0) <= wordpieces.LONGEST_UNIT
+        assert store[unit] == unit.encode() * 4
+        held = sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in store.items())
+        assert held <= 25 * 5000 and max(map(len, store), default=0) <= wordpieces.LONGEST_UNIT
