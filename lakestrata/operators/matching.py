@@ -56,3 +56,32 @@ def resolve_duplicate_customers(customers: DataFrame) -> DataFrame:
     """Clusters of conformed customers (one row per cst_id, without the unknown member)."""
     real = customers.filter(F.col("cst_id").isNotNull())
     return resolve_duplicates(real, customer_match_keys(real), "cst_id")
+
+
+def masters_of(customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(cst_id, master_id) of every customer: its cluster's id, or its own if it has no double."""
+    placed = customers.select("cst_id").join(clusters.select("cst_id", "cluster_id"), "cst_id", "left")
+    return placed.select("cst_id", F.coalesce("cluster_id", "cst_id").alias("master_id"))
+
+
+def golden_customers(members: DataFrame) -> DataFrame:
+    """One customer per master_id from its members' conformed rows.
+
+    Names are those of the newest member; gender, birth date and country each come from the
+    newest member that has one. The newest has the latest create date (none is oldest), ties
+    going to the lesser cst_id. Aggregates of fixed size do this, however many doubles there are.
+    """
+    age = F.struct(F.col("create_date").isNull(), -F.unix_date("create_date"), "cst_id")
+
+    def newest(column: str, known: Column) -> Column:
+        return F.min_by(column, F.when(known, age)).alias(column)
+
+    anyone = F.lit(True)
+    return members.groupBy("master_id").agg(
+        F.count(F.lit(1)).alias("members"),
+        newest("first_name", anyone),
+        newest("last_name", anyone),
+        F.coalesce(newest("gender", F.col("gender") != "N/A"), F.lit("N/A")).alias("gender"),
+        newest("birth_date", F.col("birth_date").isNotNull()),
+        newest("country", F.col("country").isNotNull()),
+    )

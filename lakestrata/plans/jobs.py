@@ -18,6 +18,7 @@ from lakestrata.functions.keys import crm_customer_key, erp_location_key, erp_re
 from lakestrata.functions.text import strip_spaces
 from lakestrata.operators import audit as A
 from lakestrata.operators import baskets as B
+from lakestrata.operators import bus as BM
 from lakestrata.operators import changes as C
 from lakestrata.operators import landing as L
 from lakestrata.operators import matching as M
@@ -25,13 +26,15 @@ from lakestrata.operators import quality as Q
 from lakestrata.operators import reports as RP
 from lakestrata.operators import rules as R
 from lakestrata.operators import sketches as SK
+from lakestrata.operators import snapshots as SN
 from lakestrata.operators import star as ST
 from lakestrata.plans import incremental as I
+from lakestrata.plans import repair as RE
 from lakestrata.plans import stars as SB
 from lakestrata.plans import warehouse as W
 from lakestrata.plans.refine import CLEANSING, TableSpec, default_registry, plan_table
 from lakestrata.plans.silver import refined
-from lakestrata.session import source_table, warehouse_layers
+from lakestrata.session import cut_lineage, source_table, warehouse_layers
 from lakestrata.sources.catalog import Layers, append_table, create_layers, create_table, replace_table
 from lakestrata.sources.versions import write_buckets
 
@@ -43,6 +46,10 @@ POINT_IN_TIME = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
 DAILY_MERGES_FROM = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 # From this instant on `incremental_warehouse_run` makes one run per quarter.
 QUARTERLY_RUNS_FROM = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+# First and last month of `customer_month_snapshot`.
+SNAPSHOT_MONTHS = dt.date(2019, 1, 1), dt.date(2026, 12, 1)
+# First month that `demand_forecast` forecasts; it uses only sales before it.
+FORECAST_FROM = dt.date(2026, 9, 1)
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -310,6 +317,56 @@ def resolve_duplicate_customers(spark: SparkSession, d: str) -> DataFrame:
     return M.resolve_duplicate_customers(customers)
 
 
+def merge_duplicate_customers(spark: SparkSession, d: str) -> DataFrame:
+    """Merge customers registered more than once into golden customers, and give every sales
+    line the golden customer it belongs to; the last row counts the lines of nobody known."""
+    layers = _layers(spark, "golden-customers")
+    customers = cut_lineage(
+        ST.conformed_customers(_silver(spark, d, "cust_info"), _silver(spark, d, "cust_az12"), _silver(spark, d, "loc_a101"))
+    )
+    masters = _write(M.masters_of(customers, M.resolve_duplicate_customers(customers)), f"{layers.gold}.customer_masters", layers)
+    golden = _write(M.golden_customers(customers.join(masters, "cst_id")), f"{layers.gold}.golden_customers", layers)
+    lines = ST.sales_lines(_silver(spark, d, "sales_details")).join(masters, "cst_id", "left")
+    fact = _write(lines, f"{layers.gold}.fact_sales_golden", layers)
+    sold = fact.groupBy(F.col("master_id").alias("sold_to")).agg(F.count(F.lit(1)).alias("n"), F.sum("sales_amount").alias("amount"))
+    nobody = spark.createDataFrame([(None, 0)], "master_id string, members bigint")
+    everyone = golden.unionByName(nobody, allowMissingColumns=True)
+    return everyone.join(sold, F.col("master_id").eqNullSafe(F.col("sold_to")), "left").select(
+        *golden.columns, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for c, name in (("n", "order_lines"), ("amount", "sales_amount"))]
+    )
+
+
+def customer_month_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    """Each customer's orders and revenue in every month and to date, stored by month."""
+    layers = _layers(spark, "customer-months")
+    sales, name = _silver(spark, d, "sales_details"), f"{layers.gold}.fact_customer_months"
+    months = SN.monthly_snapshot(sales, "sls_cust_id", "sls_order_dt", "sls_ord_num", "sls_sales", *SNAPSHOT_MONTHS)
+    rows = months.withColumnRenamed("sls_cust_id", "cst_id")
+    replace_table(rows.hint("rebalance", F.col("month")), name, layers, partition_by=["month"])
+    return spark.table(name).select(*rows.columns)
+
+
+def demand_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Expected units of each product in each of the next three months."""
+    sales = _silver(spark, d, "sales_details")
+    return SN.forecast_monthly(sales, "sls_prd_key", "sls_order_dt", "sls_quantity", FORECAST_FROM).withColumnRenamed("sls_prd_key", "prd_code")
+
+
+def bus_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """How many rows of sales, landed sales and customer changes find their customer, product and date."""
+    sales, customers, products = _silver(spark, d, "sales_details"), _silver(spark, d, "cust_info"), _silver(spark, d, "prd_info")
+    sold = {"customer": F.col("sls_cust_id"), "product": F.col("sls_prd_key"), "date": F.col("sls_order_dt")}
+    changed = {"customer": strip_spaces("cst_id"), "date": utc_date("changed_at")}
+    processes = {
+        "sales": BM.Process(sales, sold),
+        "landed_sales": BM.Process(RE.sales_by_position(RE.first_deliveries(_t(spark, d, "landing_lines"))), sold),
+        "customer_changes": BM.Process(_t(spark, d, "cust_updates").dropDuplicates(), changed),
+    }
+    current = products.filter(F.col("is_current") == 1)
+    dates = ST.build_date_dimension(sales)
+    return BM.bus_matrix(processes, {"customer": (customers, "cst_id"), "product": (current, "prd_code"), "date": (dates, "calendar_date")})
+
+
 # ---- sketches -------------------------------------------------------------------------
 
 def approx_distinct_customers(spark: SparkSession, d: str) -> DataFrame:
@@ -541,5 +598,14 @@ def parse_landing_files(spark: SparkSession, d: str) -> DataFrame:
     return L.parse_landed_lines(_t(spark, d, "landing_lines"))
 
 
+def repair_landed_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Load landed sales as they came, put faulty files right, and compare the order months."""
+    layers = _layers(spark, "repair")
+    lines, name = _t(spark, d, "landing_lines"), f"{layers.silver}.{RE.SALES}"
+    before = write_buckets(RE.sales_by_position(RE.first_deliveries(lines)), name, layers, RE.order_month())
+    RE.repair_landed_sales(spark, lines, layers)
+    return RE.compare_months(before.read(before.folders), spark.table(name))
+
+
 def schema_drift_report(spark: SparkSession, d: str) -> DataFrame:
     return L.schema_drift(_t(spark, d, "landing_lines"))
