@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakestrata.session import scratch_path
+from lakestrata.session import cut_lineage, scratch_path
 
 
 @dataclass(frozen=True)
@@ -136,6 +136,7 @@ def find_secrets(
         .agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("__spans"))
     )
     keyed = versions.select(*keep, blob_of(F.coalesce(text_col, F.lit(""))).alias("__blob"))
+    hits = cut_lineage(hits)  # not aggregated within the join, so that a text with many copies can be split
     joined = keyed.join(hits, keyed["__blob"] == hits["blob"], "left")
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
     return joined.select(*keep, F.coalesce("__spans", none).alias("spans"))

@@ -180,7 +180,7 @@ def _groups(marked: DataFrame, distance: int, bucket_limit: int) -> DataFrame:
     placed = distinct.join(linked, distinct.fp == linked.node, "left").select(
         "fp", "least_id", F.coalesce("component", "fp").alias("component")
     )
-    least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    least = cut_lineage(placed.groupBy("component").agg(F.min("least_id").alias("component_id")))  # lets a large group be split
     return placed.join(least, "component").select("fp", "component", "component_id")
 
 

@@ -1,6 +1,7 @@
 """Main text of pages, inner products and licences on small built rows."""
 
 import math
+import random
 
 import numpy as np
 
@@ -74,6 +75,30 @@ def test_weights_from_labelled_pages(spark):
     assert main_text.fit_weights(pages.limit(0)) == main_text.Weights()
 
 
+def test_blocks_of_short_vectors_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_VECTORS", 20)
+    monkeypatch.setattr(vectors, "BLOCK_QUERIES", 30)
+    rng = random.Random(5)
+    scales = [0.01, 0.02, 0.05, 0.1, 1, 10]
+    rows = [(i, [rng.gauss(0, 1) * scales[i % 6] for _ in range(4)]) for i in range(600)]
+    rows += [(600 + i, rows[5][1]) for i in range(150)] + [(i, [0.0] * 4) for i in range(750, 800)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    expected = {}
+    for q in range(0, 800, 10):
+        scored = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5]
+        expected[q] = [(i, -score) for score, i in scored]
+    asked = []
+    further = vectors.further_blocks
+    monkeypatch.setattr(vectors, "further_blocks", lambda queries, bands: asked.append((further(queries, bands).count(), bands.firsts[-1])) or further(queries, bands))
+    got = {}
+    for r in sorted(vectors.top_inner_products(df, df.filter("vec_id % 10 = 0")).collect()):
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    assert got == expected
+    pairs, blocks = asked[0]
+    assert blocks >= 40 and pairs < 80 * blocks / 2
+
+
 def test_top_inner_products(spark):
     rng = np.random.default_rng(5)
     values = rng.normal(size=(300, 12)) * rng.exponential(size=(300, 1))
@@ -94,7 +119,7 @@ def test_top_inner_products(spark):
 
 def test_large_products_stay_exact():
     a = np.array([[2.0**40 + 1, 3.0]])
-    scores, ids = vectors.top_products(a, np.array([1]), a, np.array([2]), 1)
+    scores, ids = vectors.top_products(a, np.array([1]), a, np.array([2]), 1, np.array([vectors.NO_FLOOR]))
     assert int(scores[0, 0]) == (2**40 + 1) ** 2 + 9 and ids[0, 0] == 2
 
 
