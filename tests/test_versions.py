@@ -46,6 +46,22 @@ def test_runs_are_added_once(spark, layers):
     assert re.search(r"PartitionFilters: \[[^\]]*part#\d+ = b", one._jdf.queryExecution().toString())
 
 
+def test_adding_a_run_only_writes_its_rows(spark, layers):
+    """No job lists or reads the runs before it."""
+    name, rows = f"{layers.bronze}.steady", spark.createDataFrame([(1, "a")], "n int, `a part` string")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "0")
+    try:
+        for run in range(3):
+            spark.sparkContext.setJobGroup(f"{name}-{run}", "add a run")
+            append_run(rows, name, layers, run)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"{name}-2")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    assert len(jobs) == 1
+    assert sorted(map(tuple, spark.table(name).collect())) == [(1, "a", 0), (1, "a", 1), (1, "a", 2)]
+
+
 def test_only_touched_buckets_are_rewritten(spark, layers):
     name, bucket = f"{layers.silver}.things", F.right("id", F.lit(1))
     rows = spark.createDataFrame([(str(i), i) for i in range(40)] + [("x'{,", 0), ("", 1)], "id string, n int")
