@@ -1,5 +1,7 @@
 """Physical plans: shuffles, pruning and pushdown are what the operators promise."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from lakestrata.operators import rules as R
@@ -69,3 +71,12 @@ def test_lines_of_a_busy_customer_are_split_over_tasks(spark):
     finally:
         for k in small:
             spark.conf.unset(k)
+
+
+def test_repeated_rows_are_removed_after_rows_are_dealt_out(spark):
+    """No task holds the distinct rows of a whole file part."""
+    rows = spark.createDataFrame([(i % 3, "a") for i in range(9)] + [(None, None)] * 2, "n int, `a.part` string")
+    found = R.dedupe_exact_rows(rows)
+    plan = _optimized(spark, found)
+    assert plan.count("Exchange") == 1 and "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange")[1]
+    assert Counter(map(tuple, found.collect())) == Counter([(0, "a"), (1, "a"), (2, "a"), (None, None)])
