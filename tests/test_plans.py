@@ -5,9 +5,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from lakestrata.operators import rules as R
-from lakestrata.operators.quality import quarantine_rows
+from lakestrata.operators.quality import mark_rows, quarantine_rows, write_quarantine
 from lakestrata.plans import jobs
 from lakestrata.session import source_table
+from lakestrata.sources.catalog import Layers, create_layers
 
 
 def _plan(df) -> str:
@@ -80,3 +81,16 @@ def test_repeated_rows_are_removed_after_rows_are_dealt_out(spark):
     plan = _optimized(spark, found)
     assert plan.count("Exchange") == 1 and "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange")[1]
     assert Counter(map(tuple, found.collect())) == Counter([(0, "a"), (1, "a"), (2, "a"), (None, None)])
+
+
+def test_checked_rows_are_written_by_many_tasks(spark, tmp_root):
+    layers = Layers(root=f"{tmp_root}/w", silver="silver_dealt_out")
+    create_layers(spark, layers)
+    rows = spark.range(400, numPartitions=1).select("id", F.array("id").alias("a list"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        checked = write_quarantine(mark_rows(rows, {"odd": F.col("id") % 2 == 1}), layers, "silver_dealt_out.rows")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(checked.inputFiles()) > 2
+    assert checked.count() == 400 and checked.filter("status = 'rejected'").count() == 200
