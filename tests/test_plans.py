@@ -75,14 +75,26 @@ def test_lines_of_a_busy_customer_are_split_over_tasks(spark):
 
 
 def test_repeated_rows_are_removed_after_rows_are_dealt_out(spark):
-    """No task holds the distinct rows of a whole file part."""
+    """No task holds the distinct rows of a whole file part, and only rows with a copy are dealt out."""
     rows = spark.createDataFrame([(i % 3, "a") for i in range(9)] + [(None, None)] * 2, "n int, `a.part` string")
     found = R.dedupe_exact_rows(rows)
-    plan = _optimized(spark, found)
-    assert plan.count("Exchange") == 1 and "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange")[1]
+    plan, dealt = _optimized(spark, found), "Exchange hashpartitioning"
+    assert plan.count(dealt) == 1 and "HashAggregate" in plan and "HashAggregate" not in plan.split(dealt)[1]
+    alone, copies = plan.split(dealt)
+    assert "LeftAnti" in alone and "LeftSemi" not in alone and "LeftSemi" in copies
     assert Counter(map(tuple, found.collect())) == Counter([(0, "a"), (1, "a"), (2, "a"), (None, None)])
 
 
+def test_repeated_rows_of_every_kind_of_value_are_removed(spark):
+    """Rows that are all copies, and values that are equal but stored differently."""
+    nan = float("nan")
+    rows = spark.createDataFrame([(0.0, ["a"]), (-0.0, ["a"]), (nan, None), (nan, None), (None, [None]), (None, None)], "x double, y array<string>")
+    found = R.dedupe_exact_rows(rows.unionByName(rows))
+    assert sorted(map(repr, map(tuple, found.selectExpr("x + 0.0 AS x", "y").collect()))) == sorted(
+        ["(0.0, ['a'])", "(nan, None)", "(None, [None])", "(None, None)"]
+    )
+
+
 def test_checked_rows_are_written_by_many_tasks(spark, tmp_root):
     layers = Layers(root=f"{tmp_root}/w", silver="silver_dealt_out")
     create_layers(spark, layers)
