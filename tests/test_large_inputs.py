@@ -41,6 +41,15 @@ def test_csv_values_survive_a_round_trip(spark, tmp_root):
     assert list(map(tuple, read_csv_text(spark, f"{tmp_root}/lines", line_breaks=True).collect())) == broken
 
 
+def test_compressed_csv_files_hold_few_rows_each(spark, tmp_root):
+    rows = spark.range(5, numPartitions=1).selectExpr("CAST(id AS STRING) id", "' a,b ' v")
+    write_csv_text(rows, f"{tmp_root}/small", compressed_rows=2)
+    found = read_csv_text(spark, f"{tmp_root}/small")
+    assert sorted(map(tuple, found.collect())) == [(str(i), " a,b ") for i in range(5)]
+    files = found.inputFiles()
+    assert len(files) == 3 and all(f.endswith(".csv.gz") for f in files)
+
+
 def test_line_of_many_quoted_fields(spark):
     line = ",".join(['"a,b"'] * 20_000)
     fields = spark.createDataFrame([(line,)], "line string").select(split_csv_line("line").alias("f")).first().f
