@@ -85,6 +85,24 @@ def test_repeated_rows_are_removed_after_rows_are_dealt_out(spark):
     assert Counter(map(tuple, found.collect())) == Counter([(0, "a"), (1, "a"), (2, "a"), (None, None)])
 
 
+def test_rows_without_a_copy_stay_in_place_however_many_others_repeat(spark, monkeypatch):
+    """Sizes that Spark would not broadcast by itself; then more repeats than fit an executor."""
+    rows = spark.range(3000).selectExpr("id % 2000 AS n", "'a' AS part")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        few = R.dedupe_exact_rows(rows)
+        plan = _optimized(spark, few)
+        assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+        monkeypatch.setattr(R, "MOST_HASHES", 999)
+        many = R.dedupe_exact_rows(rows)
+        plan = _optimized(spark, many)
+        assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+        for found in (few, many):
+            assert sorted(r.n for r in found.collect()) == list(range(2000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_repeated_rows_of_every_kind_of_value_are_removed(spark):
     """Rows that are all copies, and values that are equal but stored differently."""
     nan = float("nan")
