@@ -19,7 +19,7 @@ from lakestrata.plans.refine import (
     default_registry,
     plan_table,
 )
-from lakestrata.plans.silver import silver_config, silver_registry
+from lakestrata.plans.silver import refined, silver_config, silver_registry
 from lakestrata.plans.warehouse import setup_layers
 from lakestrata.sources.catalog import Layers, replace_table
 
@@ -136,3 +136,10 @@ def test_a_refused_table_keeps_its_previous_contents(spark, tmp_root):
         assert (spark.table(f"{layers.silver}.cust_info").collect() == before) == (not published)
     audit = AuditLog(spark, layers).records().filter("error_message LIKE 'not published%'").collect()
     assert len(audit) == 1 and "1 of 2 rows fail the check" in audit[0].error_message
+
+
+def test_sales_line_delivered_in_two_files_counts_once(spark):
+    names = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
+    line = ("SO1", "AB-1", "7", "20240105", "20240106", "20240107", "6", "2", "3")
+    rows = spark.createDataFrame([(*line, "a.csv"), (*line, "b.csv"), ("SO2", *line[1:], "b.csv")], [*names, "source_file"])
+    assert sorted(r.sls_ord_num for r in refined(rows, "sales_details").collect()) == ["SO1", "SO2"]
